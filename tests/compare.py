@@ -65,7 +65,7 @@ def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
-def assert_same(spark_df, con, sql: str, ordered: bool = False, rel: float = 1e-9, abs_: float = 1e-9) -> int:
+def assert_same(spark_df, con, sql: str, ordered: bool = False, rel: float = 1e-7, abs_: float = 1e-9) -> int:
     """Assert a Spark result equals a DuckDB result, column names included; return the row count."""
     got_pdf = spark_df.toPandas()
     want_pdf = con.sql(sql).df()

@@ -39,7 +39,7 @@ def parse_decimal(col: Column) -> Column:
 
 def parse_iso_date(col: Column) -> Column:
     """The date of a YYYY-MM-DD string naming a real day, or NULL."""
-    return F.when(col.rlike(ISO_DATE_PATTERN), F.try_to_date(col, F.lit("yyyy-MM-dd")))
+    return F.when(col.rlike(ISO_DATE_PATTERN), F.try_to_date(col, "yyyy-MM-dd"))
 
 
 def round_half_even(col: Column | str) -> Column:

@@ -250,3 +250,7 @@ SELECT store_id, CAST(COUNT(*) AS BIGINT) AS days, AVG(units_sold) AS mean, STDD
        quantile_cont(units_sold, 0.75) AS q75, CAST(MAX(units_sold) AS DOUBLE) AS max
 FROM d GROUP BY store_id
 """
+
+FIRST_ROWS_STORE_SALES_SQL = """
+SELECT * FROM store_sales ORDER BY sale_date NULLS LAST, store_id, product_id, loaded_at LIMIT 5
+"""
