@@ -23,8 +23,6 @@ APPROX_ACCURACY = 10000
 # Relative standard deviation of the distinct-count sketch.
 APPROX_DISTINCT_RSD = 0.02
 
-_DOUBLE_NULL = F.lit(None).cast("double")
-
 
 def _col(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -127,7 +125,7 @@ def _numeric_struct(i: int) -> list[Column]:
 
 
 def _null_stats() -> list[Column]:
-    return [_DOUBLE_NULL.alias(n) for n in ("mean", "std", "min", "q25", "q50", "q75", "max")]
+    return [F.lit(None).cast("double").alias(n) for n in ("mean", "std", "min", "q25", "q50", "q75", "max")]
 
 
 def describe(df: DataFrame, cols: Sequence[str] | None = None, approx: bool = False, nan_as_null: bool = True) -> DataFrame:
@@ -273,7 +271,8 @@ def corr_matrix(df: DataFrame, cols: Sequence[str] | None = None, nan_as_null: b
             sxx = F.regr_sxx(vals[a], vals[b])
             syy = F.regr_syy(vals[a], vals[b])
             r = F.try_divide(sxy, F.sqrt(sxx * syy))
-            aggs.append(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)).alias(f"_c{i}_{j}"))
+            clamped = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+            aggs.append(clamped.alias(f"_c{i}_{j}"))
     row = df.agg(*aggs)
     structs = []
     for i, a in enumerate(names):

@@ -108,7 +108,7 @@ def corr_sql(table: str, columns: list[str], nan_as_null: bool) -> str:
             else:
                 lo, hi = sorted([a, b], key=columns.index)
                 r = f"corr(CAST({vals[lo]} AS DOUBLE), CAST({vals[hi]} AS DOUBLE))"
-                expr = f"CASE WHEN isnan({r}) THEN NULL ELSE GREATEST(-1.0, LEAST(1.0, {r})) END"
+                expr = f"CASE WHEN {r} IS NULL OR isnan({r}) THEN NULL ELSE GREATEST(-1.0, LEAST(1.0, {r})) END"
             parts.append(f"SELECT '{a}' AS col_a, '{b}' AS col_b, CAST({expr} AS DOUBLE) AS corr FROM {table}")
     return "\nUNION ALL\n".join(parts)
 
