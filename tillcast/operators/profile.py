@@ -22,6 +22,8 @@ QUARTILES = [0.25, 0.5, 0.75]
 APPROX_ACCURACY = 10000
 # Relative standard deviation of the distinct-count sketch.
 APPROX_DISTINCT_RSD = 0.02
+# Relative size below which a centred sum of squares counts as zero.
+CONSTANT_TOLERANCE = 1e-10
 
 
 def _col(name: str) -> Column:
@@ -155,21 +157,21 @@ def describe_grouped(df: DataFrame, col: str, keys: Sequence[str], count_name: s
 
 
 def profile(df: DataFrame, approx: bool = False, nan_as_null: bool = True) -> DataFrame:
-    """One row per column: position, type, rows, nulls, distinct values and numeric statistics."""
+    """One row per column: position, type, rows, nulls, distinct values and numeric statistics.
+
+    Three one-pass aggregations (counts, distinct values, numeric statistics)
+    are joined on the column name. Kept apart, the quantile aggregates stay in
+    a plain global aggregation instead of being dragged through the row
+    expansion that exact distinct counts plan.
+    """
     fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    numeric = set()
-    for i, f in enumerate(fields):
-        v = _present(df, f.name, nan_as_null)
-        aggs.append(F.count(v).alias(f"_nn{i}"))
-        aggs.append((F.approx_count_distinct(v, APPROX_DISTINCT_RSD) if approx else F.count_distinct(v)).alias(f"_d{i}"))
-        if isinstance(f.dataType, NumericType):
-            numeric.add(i)
-            aggs += _numeric_aggs(v.cast("double"), i, approx)[1:]
-    row = df.agg(*aggs)
-    structs = []
-    for i, f in enumerate(fields):
-        structs.append(
+    row = df.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count(_present(df, f.name, nan_as_null)).alias(f"_nn{i}") for i, f in enumerate(fields)],
+    )
+    counts = _explode_rows(
+        row,
+        [
             F.struct(
                 F.lit(i + 1).alias("position"),
                 F.lit(f.name).alias("column_name"),
@@ -177,11 +179,22 @@ def profile(df: DataFrame, approx: bool = False, nan_as_null: bool = True) -> Da
                 F.col("_rows").alias("rows"),
                 F.col(f"_nn{i}").alias("non_null"),
                 (F.col("_rows") - F.col(f"_nn{i}")).alias("nulls"),
-                F.col(f"_d{i}").cast("bigint").alias("distinct"),
-                *(_numeric_struct(i) if i in numeric else _null_stats()),
             )
-        )
-    return _explode_rows(row, structs)
+            for i, f in enumerate(fields)
+        ],
+    )
+    distinct = distinct_counts(df, approx=approx, nan_as_null=nan_as_null)
+    numeric = numeric_columns(df)
+    stats_cols = ["mean", "std", "min", "q25", "q50", "q75", "max"]
+    out = counts.join(distinct, "column_name", "left")
+    if numeric:
+        stats = describe(df, numeric, approx=approx, nan_as_null=nan_as_null).drop("count")
+        out = out.join(stats, "column_name", "left")
+    else:
+        out = out.select("*", *_null_stats())
+    return out.select(
+        "position", "column_name", "data_type", "rows", "non_null", "nulls", "distinct", *stats_cols
+    ).orderBy("position")
 
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:
@@ -255,35 +268,61 @@ def histogram_equal_width(spark: SparkSession, df: DataFrame, col: str, bins: in
 def corr_matrix(df: DataFrame, cols: Sequence[str] | None = None, nan_as_null: bool = True) -> DataFrame:
     """Pearson correlation of every ordered pair of columns, over rows where both are present.
 
-    One aggregation computes the co-moments of each unordered pair; the
-    result is mirrored so it is exactly symmetric. A pair with fewer than two
-    complete rows or a constant side is null, never an error; the diagonal is 1
-    where the column varies.
+    A first, tiny aggregation finds each column's mean and extremes. Each row
+    is then turned into one (pair, x, y) row per column pair, with values
+    shifted by the column means, and a single ``groupBy(pair)`` sums the
+    co-moments with map-side partial aggregation; the shift keeps the sums
+    free of cancellation, as in the two-pass variance, and the aggregation
+    stays six plain sums whatever the number of columns. Each pair yields both
+    orders, so the matrix is exactly symmetric; a pair with fewer than two
+    complete rows or a constant side is null, never an error, and the diagonal
+    is 1 where the column varies.
     """
+    spark = df.sparkSession
     names = list(cols) if cols is not None else numeric_columns(df)
-    vals = {n: _present(df, n, nan_as_null).cast("double") for n in names}
-    aggs = []
-    for i, a in enumerate(names):
-        aggs.append(F.regr_sxx(vals[a], vals[a]).alias(f"_v{i}"))
-        for j in range(i + 1, len(names)):
-            b = names[j]
-            sxy = F.regr_sxy(vals[a], vals[b])
-            sxx = F.regr_sxx(vals[a], vals[b])
-            syy = F.regr_syy(vals[a], vals[b])
-            r = F.try_divide(sxy, F.sqrt(sxx * syy))
-            clamped = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-            aggs.append(clamped.alias(f"_c{i}_{j}"))
-    row = df.agg(*aggs)
-    structs = []
-    for i, a in enumerate(names):
-        for j, b in enumerate(names):
-            if i == j:
-                value = F.when(F.col(f"_v{i}") > 0, F.lit(1.0))
-            else:
-                lo, hi = min(i, j), max(i, j)
-                value = F.col(f"_c{lo}_{hi}")
-            structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), value.cast("double").alias("corr")))
-    return _explode_rows(row, structs)
+    k = len(names)
+    clean = df.select(*[_present(df, n, nan_as_null).cast("double").alias(f"_v{i}") for i, n in enumerate(names)])
+    first = clean.agg(
+        *[F.avg(f"_v{i}") for i in range(k)], *[F.min(f"_v{i}") for i in range(k)], *[F.max(f"_v{i}") for i in range(k)]
+    ).first()
+    diagonal = [(n, n, 1.0 if first[k + i] is not None and first[k + i] < first[2 * k + i] else None) for i, n in enumerate(names)]
+    out = spark.createDataFrame(diagonal, "col_a string, col_b string, corr double")
+    pairs = [(i, j) for i in range(k) for j in range(i + 1, k)]
+    if not pairs:
+        return out
+
+    centre = [float(first[i] or 0.0) for i in range(k)]
+    per_pair = F.array(
+        *[
+            F.struct(F.lit(p).alias("p"), (F.col(f"_v{i}") - F.lit(centre[i])).alias("x"), (F.col(f"_v{j}") - F.lit(centre[j])).alias("y"))
+            for p, (i, j) in enumerate(pairs)
+        ]
+    )
+    long = clean.select(F.explode(per_pair).alias("s")).select("s.*").where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    sums = long.groupBy("p").agg(
+        F.count(F.lit(1)).cast("double").alias("n"),
+        F.sum("x").alias("sx"),
+        F.sum("y").alias("sy"),
+        F.sum(F.col("x") * F.col("x")).alias("sxx_raw"),
+        F.sum(F.col("y") * F.col("y")).alias("syy_raw"),
+        F.sum(F.col("x") * F.col("y")).alias("sxy_raw"),
+    )
+    sxx = F.col("sxx_raw") - F.col("sx") * F.col("sx") / F.col("n")
+    syy = F.col("syy_raw") - F.col("sy") * F.col("sy") / F.col("n")
+    sxy = F.col("sxy_raw") - F.col("sx") * F.col("sy") / F.col("n")
+    # A side is constant over the complete rows when its centred sum of squares
+    # vanishes next to its raw one (what is left is rounding).
+    varies = (sxx > F.lit(CONSTANT_TOLERANCE) * F.col("sxx_raw")) & (syy > F.lit(CONSTANT_TOLERANCE) * F.col("syy_raw"))
+    r = F.try_divide(sxy, F.sqrt(sxx * syy))
+    corr = F.when((F.col("n") >= 2) & varies & r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    firsts = F.array(*[F.lit(names[i]) for i, _ in pairs])
+    seconds = F.array(*[F.lit(names[j]) for _, j in pairs])
+    scored = sums.select(
+        F.element_at(firsts, F.col("p") + 1).alias("a"), F.element_at(seconds, F.col("p") + 1).alias("b"), corr.alias("corr")
+    )
+    forward = scored.select(F.col("a").alias("col_a"), F.col("b").alias("col_b"), "corr")
+    backward = scored.select(F.col("b").alias("col_a"), F.col("a").alias("col_b"), "corr")
+    return out.unionByName(forward).unionByName(backward)
 
 
 def head(df: DataFrame, n: int, order_by: Sequence[str | Column]) -> DataFrame:
