@@ -44,6 +44,10 @@ FOREST_PARAMS = {
 
 PREDICTION = "forecast"
 ROWS_PER_PARTITION = 250_000
+# MLlib searches each iteration's splits per input partition, so even a small
+# training set is spread over a fixed minimum of partitions. The count depends
+# only on the row count, never on the cluster, so results stay reproducible.
+MIN_PARTITIONS = 8
 
 
 class EmptyTrainingSet(ValueError):
@@ -59,8 +63,8 @@ def forest_pipeline(features: Sequence[str] = FEATURES, target: str = TARGET, pr
 
 
 def deterministic_layout(df: DataFrame, order_keys: Sequence[str], rows: int) -> DataFrame:
-    """Rows hash-partitioned on their unique key and sorted, in a count-derived number of partitions."""
-    parts = max(1, min(4096, math.ceil(rows / ROWS_PER_PARTITION)))
+    """Rows hash-partitioned on their unique key and sorted, in a row-count derived number of partitions."""
+    parts = max(MIN_PARTITIONS, min(4096, math.ceil(rows / ROWS_PER_PARTITION)))
     return df.repartition(parts, *order_keys).sortWithinPartitions(*order_keys)
 
 

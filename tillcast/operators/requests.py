@@ -39,9 +39,13 @@ FEATURE_OUTPUTS = tuple(col for _, col, _ in REQUEST_FIELDS)
 
 
 def field_value(form: Column, name: str) -> Column:
-    """The raw text of the first entry named ``name`` (null if absent or null)."""
-    first = F.try_element_at(F.filter(form, lambda e: e["name"] == F.lit(name)), F.lit(1))
-    return first["value"]
+    """The raw text of the first entry named ``name`` (null if absent or null).
+
+    ``array_position`` finds the first entry with that name; it and the field
+    extraction are compiled expressions, unlike a lambda over the array.
+    """
+    pos = F.array_position(form.getField("name"), F.lit(name)).cast("int")
+    return F.when(pos > 0, F.try_element_at(form.getField("value"), pos))
 
 
 def _parse(text: Column, kind: str) -> Column:

@@ -64,11 +64,6 @@ def to_null(field: Column) -> Column:
     return F.when((field == F.lit("")) | field.isin(*MISSING_TOKENS), F.lit(None)).otherwise(field)
 
 
-def clean_fields(text: Column) -> Column:
-    """Split, unquote and null-out missing tokens."""
-    return F.transform(split_fields(text), lambda f: to_null(unquote(f)))
-
-
 def _bad_number(value: Column, kind: str) -> Column:
     if kind in ("bigint", "int"):
         return value.isNotNull() & ~(value.rlike(INTEGER_PATTERN) & value.try_cast(kind).isNotNull())
@@ -108,12 +103,13 @@ def classify_lines(lines: DataFrame, max_broadcast_files: int = 200_000) -> Data
     data = lines.where(F.col("line_no") > 1).select("file_name", "line_no", "line")
     joined = data.join(headers, "file_name", "left")
     text = strip_line_end(F.col("line"))
-    with_fields = joined.select("file_name", "line_no", "line", "names", text.alias("_text"), clean_fields(text).alias("_f"))
+    with_fields = joined.select("file_name", "line_no", "line", "names", text.alias("_text"), split_fields(text).alias("_f"))
 
+    # Only the ten named fields are cleaned, each as a plain compiled expression.
     values = {}
     for name, out, _kind in FEED_COLUMNS:
         pos = F.array_position(F.col("names"), F.lit(name)).cast("int")
-        values[out] = F.when(pos > 0, F.try_element_at(F.col("_f"), pos))
+        values[out] = F.when(pos > 0, to_null(unquote(F.try_element_at(F.col("_f"), pos))))
     raw = with_fields.select("file_name", "line_no", "line", "_text", F.col("names"), F.col("_f"), *[v.alias(k) for k, v in values.items()])
 
     wrong_count = F.coalesce(F.size("_f") != F.size("names"), F.lit(True))
