@@ -166,3 +166,10 @@ def test_read_csv_tokens_and_quotes(spark, tmp_path):
     rows = csv_files.read_csv(spark, str(path), schema=spark.createDataFrame([], "id bigint, name string, age double").schema).orderBy("id").collect()
     assert tuple(rows[0]) == (1, 'Doe, J "Jo" X', None)
     assert tuple(rows[1]) == (2, None, None)
+
+
+def test_one_hot_discovers_capped_levels(spark):
+    df = spark.createDataFrame([(w,) for w in ["b", "a", None, "c"]], "w string")
+    assert feat.one_hot(df, "w").columns == ["w_b", "w_c"]
+    with pytest.raises(feat.TooManyLevels):
+        feat.one_hot(df, "w", max_levels=2)

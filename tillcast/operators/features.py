@@ -99,13 +99,37 @@ def holdout_split(df: DataFrame, spec: SeriesSpec) -> DataFrame:
     return df.withColumn("rows_back", rows_back).withColumn("is_test", F.col("rows_back") <= spec.holdout)
 
 
-def one_hot(df: DataFrame, col: str, levels: Sequence[str], drop_first: bool = True, prefix: str | None = None) -> DataFrame:
+class TooManyLevels(ValueError):
+    """Raised when a column has more distinct values than a one-hot encoding allows."""
+
+
+def discover_levels(df: DataFrame, col: str, max_levels: int = 1000) -> list:
+    """The sorted distinct non-null values of ``col``, refusing more than ``max_levels``.
+
+    At most ``max_levels + 1`` values ever reach the driver.
+    """
+    found = [r[0] for r in df.where(F.col(col).isNotNull()).select(col).distinct().limit(max_levels + 1).collect()]
+    if len(found) > max_levels:
+        raise TooManyLevels(f"{col} has more than {max_levels} distinct values")
+    return sorted(found)
+
+
+def one_hot(
+    df: DataFrame,
+    col: str,
+    levels: Sequence[str] | None = None,
+    drop_first: bool = True,
+    prefix: str | None = None,
+    max_levels: int = 1000,
+) -> DataFrame:
     """One 0/1 column ``<prefix>_<level>`` per sorted level, the first dropped; the source column removed.
 
-    Levels are passed in explicitly so that the output schema does not depend on
-    the data and no value list is collected to the driver. A null or any other
-    value gives zeros in every column.
+    Pass ``levels`` to fix the output schema independently of the data; without
+    them the levels are discovered, capped at ``max_levels``. A null or any
+    other value gives zeros in every column.
     """
+    if levels is None:
+        levels = discover_levels(df, col, max_levels)
     ordered = sorted(levels)
     kept = ordered[1:] if drop_first else ordered
     name = prefix or col

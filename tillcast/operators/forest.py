@@ -36,10 +36,9 @@ FOREST_PARAMS = {
     "impurity": "variance",
     "minInstancesPerNode": 1,
     "maxBins": 64,
-    # Node ids cached between iterations and a larger per-iteration node budget
-    # cut the number of passes a depth-10 forest needs.
+    # Node ids are cached between iterations instead of shipping the trees to
+    # every task each time.
     "cacheNodeIds": True,
-    "maxMemoryInMB": 1024,
 }
 
 PREDICTION = "forecast"
