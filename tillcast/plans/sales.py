@@ -17,7 +17,7 @@ from tillcast.operators.metrics import mape_expr, rmse_expr
 from tillcast.operators.profile import describe_grouped
 from tillcast.session import run_dir
 from tillcast.sources import tables
-from tillcast.spec import BY_STORE, BY_STORE_PRODUCT, DATE, MEAN_COLUMNS, MODE_COLUMNS, PRODUCT, STORE, TARGET, TOTAL
+from tillcast.spec import BY_STORE, BY_STORE_PRODUCT, DATE, PRODUCT, STORE, TARGET, TOTAL
 
 WEATHER_LEVELS = ("Cloudy", "Rainy", "Snowy", "Sunny")
 
@@ -68,14 +68,16 @@ def feature_table_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
     return feat.feature_table(tables.store_sales(spark, base_dir), BY_STORE)
 
 
-def write_feature_table(features: DataFrame, path: str, partition_by: str = STORE) -> None:
+def write_feature_table(features: DataFrame, path: str, partition_by: str = STORE, within: str = PRODUCT) -> None:
     """Write a feature table as Parquet, one folder per ``partition_by`` value.
 
-    No repartition precedes the write: the table is already clustered by series,
-    so a large store is spread over the tasks that built its series instead of
-    landing in one task.
+    Rows are first range-partitioned on (``partition_by``, ``within``): small
+    stores share a task and the sampled bounds split a large store over several
+    tasks by product, so each task writes files for only a few stores and no
+    task holds a whole large store. Hash-partitioned by series, every task would
+    write one file per store.
     """
-    features.write.mode("overwrite").partitionBy(partition_by).parquet(path)
+    features.repartitionByRange(partition_by, within).write.mode("overwrite").partitionBy(partition_by).parquet(path)
 
 
 def read_feature_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -189,8 +191,3 @@ def describe_daily_units_by_store(spark: SparkSession, base_dir: str) -> DataFra
     daily = rollup.daily_sum(tables.store_sales(spark, base_dir), keys=BY_STORE.keys)
     return describe_grouped(daily, TARGET, [STORE], count_name="days")
 
-
-__all__ = [
-    "MEAN_COLUMNS",
-    "MODE_COLUMNS",
-]
