@@ -99,17 +99,21 @@ def distinct_counts_sql(table: str, columns: list[tuple[str, str]], nan_as_null:
 
 
 def corr_sql(table: str, columns: list[str], nan_as_null: bool) -> str:
+    """Pairwise correlations of mean-centred values (centring keeps DuckDB's
+    single-pass moments accurate on large-valued columns such as ids)."""
     vals = {c: (f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if nan_as_null else c) for c in columns}
+    centred = ", ".join(f"CAST({vals[c]} AS DOUBLE) - (SELECT AVG(CAST({vals[c]} AS DOUBLE)) FROM {table}) AS {c}" for c in columns)
+    source = f"(SELECT {centred} FROM {table})"
     parts = []
     for a in columns:
         for b in columns:
             if a == b:
-                expr = f"CASE WHEN var_pop(CAST({vals[a]} AS DOUBLE)) > 0 THEN 1.0 END"
+                expr = f"CASE WHEN MIN({a}) < MAX({a}) THEN 1.0 END"
             else:
                 lo, hi = sorted([a, b], key=columns.index)
-                r = f"corr(CAST({vals[lo]} AS DOUBLE), CAST({vals[hi]} AS DOUBLE))"
+                r = f"corr({lo}, {hi})"
                 expr = f"CASE WHEN {r} IS NULL OR isnan({r}) THEN NULL ELSE GREATEST(-1.0, LEAST(1.0, {r})) END"
-            parts.append(f"SELECT '{a}' AS col_a, '{b}' AS col_b, CAST({expr} AS DOUBLE) AS corr FROM {table}")
+            parts.append(f"SELECT '{a}' AS col_a, '{b}' AS col_b, CAST({expr} AS DOUBLE) AS corr FROM {source}")
     return "\nUNION ALL\n".join(parts)
 
 
