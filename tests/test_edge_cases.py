@@ -173,3 +173,19 @@ def test_one_hot_discovers_capped_levels(spark):
     assert feat.one_hot(df, "w").columns == ["w_b", "w_c"]
     with pytest.raises(feat.TooManyLevels):
         feat.one_hot(df, "w", max_levels=2)
+
+
+def test_distributed_quantiles_match_percentile(spark):
+    from tillcast.operators.quantiles import exact_quantiles
+
+    df = spark.createDataFrame([(float(v % 97), float(v) if v % 5 else None) for v in range(1, 2001)], "a double, b double")
+    got = exact_quantiles(df.repartition(7), [F.col("a"), F.col("b"), F.lit(None).cast("double")], [0.25, 0.5, 0.75])
+    want = df.agg(
+        F.percentile("a", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))),
+        F.percentile("b", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))),
+    ).first()
+    assert [pytest.approx(x) for x in want[0]] == got[0]
+    assert [pytest.approx(x) for x in want[1]] == got[1]
+    assert got[2] == [None, None, None]
+    small = exact_quantiles(spark.createDataFrame([(1,), (2,), (3,), (10,)], "x bigint"), [F.col("x")], [0.25, 0.5, 0.75])
+    assert small == [[1.75, 2.5, 4.75]]

@@ -3,10 +3,13 @@ histograms and correlations.
 
 Per-column summaries are computed in **one** aggregation over the table, whose
 partial aggregates run on the executors; the single result row is then
-exploded into one row per column. Exact quartiles use ``percentile``, whose
-state grows with the number of *distinct* values of a column; the ``approx``
-variants use ``percentile_approx`` and ``approx_count_distinct`` with fixed-size
-sketches and are the ones to use on full-history fact tables.
+exploded into one row per column. Exact quartiles of whole columns use the
+in-memory ``percentile`` aggregate only for columns with a bounded number of
+distinct values and otherwise a distributed rank search over sorted
+(value, count) pairs; per-group quartiles
+(``describe_grouped``, whose groups are bounded daily series) use
+``percentile``. The ``approx`` variants use ``percentile_approx`` and
+``approx_count_distinct`` with fixed-size sketches and skip the sort.
 """
 
 from __future__ import annotations
@@ -17,11 +20,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
+from tillcast.operators.quantiles import exact_quantiles
+
 QUARTILES = [0.25, 0.5, 0.75]
 # Rank error of percentile_approx is about 1/accuracy of the row count.
 APPROX_ACCURACY = 10000
 # Relative standard deviation of the distinct-count sketch.
 APPROX_DISTINCT_RSD = 0.02
+# Distinct values up to which a column's exact quartiles may use the
+# in-memory percentile aggregate (one buffer entry per distinct value).
+PERCENTILE_DISTINCT_LIMIT = 1_000_000
+# A size check needs only a rough estimate; a coarser sketch is several times cheaper.
+SIZE_CHECK_RSD = 0.05
 # Relative size below which a centred sum of squares counts as zero.
 CONSTANT_TOLERANCE = 1e-10
 
@@ -113,8 +123,8 @@ def _numeric_aggs(x: Column, i: int, approx: bool) -> list[Column]:
     ]
 
 
-def _numeric_struct(i: int) -> list[Column]:
-    q = F.col(f"_q{i}")
+def _numeric_struct(i: int, quartiles: Sequence[Column] | None = None) -> list[Column]:
+    q = quartiles if quartiles is not None else [F.col(f"_q{i}")[k] for k in range(len(QUARTILES))]
     return [
         F.col(f"_mean{i}").cast("double").alias("mean"),
         F.col(f"_std{i}").cast("double").alias("std"),
@@ -130,20 +140,51 @@ def _null_stats() -> list[Column]:
     return [F.lit(None).cast("double").alias(n) for n in ("mean", "std", "min", "q25", "q50", "q75", "max")]
 
 
+def _exact_quartiles(df: DataFrame, vals: list[Column]) -> list[list[float | None]]:
+    """Exact quartiles per value expression, choosing the method by column cardinality.
+
+    A sketch estimate of each column's distinct values decides: up to
+    PERCENTILE_DISTINCT_LIMIT the in-memory ``percentile`` aggregate, whose
+    buffer holds one entry per distinct value, is safe; beyond it the
+    distributed rank search in ``quantiles`` is used, which never gathers a
+    column in one task.
+    """
+    estimates = df.agg(*[F.approx_count_distinct(x, SIZE_CHECK_RSD) for x in vals]).first()
+    small = [i for i, e in enumerate(estimates) if e <= PERCENTILE_DISTINCT_LIMIT]
+    large = [i for i, e in enumerate(estimates) if e > PERCENTILE_DISTINCT_LIMIT]
+    out: list[list[float | None]] = [[None] * len(QUARTILES) for _ in vals]
+    if small:
+        row = df.agg(*[_quartiles(vals[i], approx=False) for i in small]).first()
+        for k, i in enumerate(small):
+            if row[k] is not None:
+                out[i] = list(row[k])
+    if large:
+        for i, qs in zip(large, exact_quantiles(df, [vals[i] for i in large], QUARTILES)):
+            out[i] = qs
+    return out
+
+
 def describe(df: DataFrame, cols: Sequence[str] | None = None, approx: bool = False, nan_as_null: bool = True) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max per numeric column.
 
     Exact quartiles interpolate linearly at position p*(n-1) of the sorted
-    values; with ``approx`` they are sketch values whose rank is within
+    values and are computed when this is called (see ``_exact_quartiles``);
+    with ``approx`` they are sketch values whose rank is within
     1/APPROX_ACCURACY of the row count of the exact position.
     """
     names = list(cols) if cols is not None else numeric_columns(df)
+    vals = [_present(df, n, nan_as_null).cast("double") for n in names]
     aggs = []
-    for i, n in enumerate(names):
-        aggs += _numeric_aggs(_present(df, n, nan_as_null).cast("double"), i, approx)
+    for i, x in enumerate(vals):
+        aggs += _numeric_aggs(x, i, approx) if approx else _numeric_aggs(x, i, approx)[:5]
     row = df.agg(*aggs)
+    if approx:
+        stats = [_numeric_struct(i) for i in range(len(names))]
+    else:
+        exact = _exact_quartiles(df, vals)
+        stats = [_numeric_struct(i, [F.lit(q).cast("double") for q in exact[i]]) for i in range(len(names))]
     structs = [
-        F.struct(F.lit(n).alias("column_name"), F.col(f"_n{i}").alias("count"), *_numeric_struct(i))
+        F.struct(F.lit(n).alias("column_name"), F.col(f"_n{i}").alias("count"), *stats[i])
         for i, n in enumerate(names)
     ]
     return _explode_rows(row, structs)
