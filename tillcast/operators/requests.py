@@ -69,8 +69,14 @@ def parse_form(df: DataFrame, form: str = "form", keep: tuple[str, ...] = ("requ
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
-    """One validated row per request_id; repeated deliveries are identical and kept once."""
-    return parse_form(requests).dropDuplicates(["request_id"])
+    """One validated row per request_id; repeated deliveries are identical and kept once.
+
+    Copies are exact, so a row-level ``distinct`` keeps one of each. It plans as
+    a hash aggregation keyed by the whole narrow row, with copies collapsed on
+    the map side; keeping one row per id by ``dropDuplicates`` would need
+    ``first()`` over text columns, which falls back to a sort-based aggregate.
+    """
+    return parse_form(requests).distinct()
 
 
 def request_field_counts(requests: DataFrame, form: str = "form") -> DataFrame:
