@@ -47,3 +47,19 @@ def test_approx_distinct_within_ten_percent(spark, scale):
     sales_approx = {r.column_name: r.distinct for r in profiling.distinct_counts_store_sales_approx(spark, base).collect()}
     for name, n in sales_exact.items():
         assert abs(sales_approx[name] - n) <= 0.1 * n
+
+
+def test_sales_approx_describe_within_rank_tolerance(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    approx = profiling.describe_store_sales_approx(spark, base).collect()
+    df = tables.store_sales(spark, base)
+    for a in approx:
+        values = sorted(r[0] for r in df.where(F.col(a.column_name).isNotNull()).select(a.column_name).collect())
+        n = len(values)
+        assert a["count"] == n and a.min == values[0] and a.max == values[-1]
+        assert a.q25 <= a.q50 <= a.q75
+        slack = max(1, int(0.01 * n))
+        for p, q in ((0.25, a.q25), (0.5, a.q50), (0.75, a.q75)):
+            lo = next(i for i, v in enumerate(values) if v == q)
+            hi = n - 1 - next(i for i, v in enumerate(reversed(values)) if v == q)
+            assert lo - slack <= p * (n - 1) <= hi + slack
