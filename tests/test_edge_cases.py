@@ -189,3 +189,17 @@ def test_distributed_quantiles_match_percentile(spark):
     assert got[2] == [None, None, None]
     small = exact_quantiles(spark.createDataFrame([(1,), (2,), (3,), (10,)], "x bigint"), [F.col("x")], [0.25, 0.5, 0.75])
     assert small == [[1.75, 2.5, 4.75]]
+
+
+def test_comparison_matches_by_date_and_long_form_keeps_nulls(spark):
+    actuals = spark.createDataFrame([(D(2024, 1, 1), 10), (D(2024, 1, 2), 20), (D(2024, 1, 3), 30)], "sale_date date, actual bigint")
+    # Forecasts arrive in another order and one date is missing.
+    model = spark.createDataFrame([(D(2024, 1, 3), 33.0), (D(2024, 1, 1), 11.0)], "sale_date date, forecast double")
+    cmp = metrics.compare_forecasts(actuals, [model], ["sale_date"])
+    got = {r.sale_date: r.forecast for r in cmp.collect()}
+    assert got == {D(2024, 1, 1): 11.0, D(2024, 1, 2): None, D(2024, 1, 3): 33.0}
+    long = metrics.to_long(cmp, ["sale_date"], ["actual", "forecast"])
+    assert long.count() == 6
+    assert long.where(F.col("value").isNull()).count() == 1
+    aligned = rollup.align(actuals, [model.withColumnRenamed("forecast", "f")], ["sale_date"])
+    assert aligned.count() == 3 and aligned.columns == ["sale_date", "actual", "f"]
