@@ -2,14 +2,15 @@
 
 Jobs that write intermediate tables, models or streaming checkpoints put them
 under the cluster's shared checkpoint folder (``spark.checkpoint.dir``), so every
-executor and a restarted driver can reach them. Only when the session has no such
-setting (a laptop or a test) is a fresh local folder created and registered.
+executor and a restarted driver can reach them. Only a session on a local master
+(a laptop or a test) may go without that setting; it gets a fresh local folder.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -36,14 +37,23 @@ def build_session(master: str | None = None, app_name: str = "tillcast", **conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, registering a local one if none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="tillcast-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    """The shared checkpoint folder.
+
+    It is the session's ``spark.checkpoint.dir``, or a folder set earlier on the
+    context. With neither, a local master gets a fresh local folder; a cluster
+    raises, since executors there could not reach a folder of one machine.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(root)
+        return root
+    if not context.getCheckpointDir():
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillcast-checkpoints-"))
+    return context.getCheckpointDir()
 
 
 def _join(root: str, *parts: str) -> str:
@@ -75,5 +85,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 def source_tag(path: str) -> str:
     """A short stable tag for an input folder, used to key artefacts built from it."""
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+    absolute = path if re.match(r"[A-Za-z][\w+.-]*:", path) else os.path.abspath(path)
+    return hashlib.sha1(absolute.encode()).hexdigest()[:12]
 
