@@ -25,8 +25,8 @@ from tokenizers import Tokenizer
 VOCABULARY = "byte_bpe_50k.json"
 NONE = np.int64(1) << 60  # above every key in a tree: no merge here
 SIDE_BY_SIDE = 64  # bytes of the longest words that are merged side by side
-CACHED_WORDS = 300_000
-CHUNK = 1_000_000  # characters whose new words are merged together
+CACHED_WORDS = 150_000
+CHUNK = 400_000  # characters whose new words are merged together
 
 # Characters whose class (letter, number, space) is the same in every Unicode version and in
 # Python's patterns. Words of other texts are split by the vocabulary's own splitter.
