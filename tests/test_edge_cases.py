@@ -1,7 +1,9 @@
 """Small hand-built inputs with known answers, odd rows included."""
 
 import datetime as dt
+import glob
 import math
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from tillcast.functions.calendar import calendar_columns
 from tillcast.functions.numbers import round_half_even
 from tillcast.operators import features as feat
 from tillcast.operators import metrics, profile, rollup
+from tillcast.plans import models
 from tillcast.sources import csv_files
 from tillcast.spec import TOTAL
 
@@ -195,6 +198,9 @@ def test_comparison_matches_by_date_and_long_form_keeps_nulls(spark):
     actuals = spark.createDataFrame([(D(2024, 1, 1), 10), (D(2024, 1, 2), 20), (D(2024, 1, 3), 30)], "sale_date date, actual bigint")
     # Forecasts arrive in another order and one date is missing.
     model = spark.createDataFrame([(D(2024, 1, 3), 33.0), (D(2024, 1, 1), 11.0)], "sale_date date, forecast double")
+    later = model.union(spark.createDataFrame([(D(2024, 1, 4), 44.0)], model.schema))
+    both = {r.sale_date: (r.actual, r.forecast) for r in metrics.compare_forecasts(actuals, [later], ["sale_date"]).collect()}
+    assert len(both) == 4 and both[D(2024, 1, 4)] == (None, 44.0)
     cmp = metrics.compare_forecasts(actuals, [model], ["sale_date"])
     got = {r.sale_date: r.forecast for r in cmp.collect()}
     assert got == {D(2024, 1, 1): 11.0, D(2024, 1, 2): None, D(2024, 1, 3): 33.0}
@@ -203,3 +209,25 @@ def test_comparison_matches_by_date_and_long_form_keeps_nulls(spark):
     assert long.where(F.col("value").isNull()).count() == 1
     aligned = rollup.align(actuals, [model.withColumnRenamed("forecast", "f")], ["sale_date"])
     assert aligned.count() == 3 and aligned.columns == ["sale_date", "actual", "f"]
+
+
+def test_correlation_ignores_values_beside_the_pair(spark):
+    rows = [(1.0, 1.0), (2.0, 2.0), (3.0, 3.5), (1e9, None), (None, 2.0)]
+    found = {(r.col_a, r.col_b): r["corr"] for r in profile.corr_matrix(spark.createDataFrame(rows, "a double, b double")).collect()}
+    assert abs(found["a", "b"] - statistics.correlation([1, 2, 3], [1, 2, 3.5])) < 1e-12 and found["a", "b"] == found["b", "a"]
+
+
+def test_a_damaged_model_is_reported_and_kept(spark, sf001):
+    models.load_deployed(spark, sf001)
+    path = models.deployed_model_path(spark, sf001).removeprefix("file:")
+    damaged = next(name for name in sorted(glob.glob(f"{path}/metadata/*")) if "part-" in name)
+    content = open(damaged, "rb").read()
+    try:
+        with open(damaged, "wb") as file:
+            file.write(b"damaged")
+        with pytest.raises(Exception):
+            models.load_deployed(spark, sf001)
+        assert open(damaged, "rb").read() == b"damaged"
+    finally:
+        with open(damaged, "wb") as file:
+            file.write(content)

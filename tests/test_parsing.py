@@ -73,11 +73,23 @@ def test_quoted_fields_keep_commas_and_quotes(spark):
     assert row.weather_condition == 'Sun, "very" hot'
 
 
-SAMPLE = [
-    ("Price", "35.0"), ("Discount", "10"), ("Competitor Pricing", "34.0"), ("Demand Forecast", "150.0"),
-    ("Holiday/Promotion", "1"), ("dayofweek", "1"), ("dayofyear", "120"), ("weekofyear", "17"), ("month", "4"),
-    ("year", "2025"), ("lag_1", "15000"), ("lag_7", "14500"), ("lag_30", "16000"), ("rolling_mean_7", "15200"),
-]
+def test_long_fields_and_line_ends_inside_numbers(spark):
+    # Made-up lines: a very long plain and a very long quoted text, and a number that ends in a carriage return.
+    files = {
+        "long.csv": [
+            HEADER,
+            "2023-01-02,1,10,5,1.5,0,2.0,3.0," + "x" * 100_000 + ",1",
+            "2023-01-02,1,10,5,1.5,0,2.0,3.0,\"" + "a,\"\"" * 50_000 + "\",1",
+            "2023-01-02,1,10,5\r,1.5,0,2.0,3.0,Sunny,1",
+        ]
+    }
+    classified = csv_text.classify_lines(_lines(spark, files))
+    assert {r.line_no: len(r.weather_condition) for r in csv_text.parsed_rows(classified).collect()} == {2: 100_000, 3: 150_000}
+    assert [(r.line_no, r.reason) for r in csv_text.rejected_rows(classified).collect()] == [(4, "bad_number")]
+
+
+# Values made up for the test, each different, so that a mixed-up field shows.
+SAMPLE = [(name, f"{i}.5" if kind == "decimal" else str(i)) for i, (name, _, kind) in enumerate(req.REQUEST_FIELDS, 1)]
 
 
 def _requests(spark, forms):
@@ -107,8 +119,8 @@ def test_request_validation_rules(spark):
         _swap("Price", "inf"),
     ]
     out = {r.request_id: r for r in req.validate_requests(_requests(spark, forms)).collect()}
-    assert out[1].error is None and out[1].price == 35.0 and out[1].lag_30 == 16000
-    assert out[2].error == "missing: lag_7" and out[2].lag_30 == 16000 and out[2].lag_7 is None
+    assert out[1].error is None and out[1].price == 1.5 and out[1].lag_30 == 13
+    assert out[2].error == "missing: lag_7" and out[2].lag_30 == 13 and out[2].lag_7 is None
     assert out[3].error == "invalid: month"
     assert out[4].error == "invalid: Price"
     assert out[5].error is None and out[5].price == 36.5
@@ -116,7 +128,7 @@ def test_request_validation_rules(spark):
     assert out[7].error is None and out[7].rolling_mean_7 == 1000.0
     assert out[8].error == "missing: Discount"
     assert out[9].error == "invalid: year"
-    assert out[10].error is None and out[10].month == 4
+    assert out[10].error is None and out[10].month == 9
     assert out[11].error is None and out[11].month == 5
     assert out[12].error == "invalid: Price"
 

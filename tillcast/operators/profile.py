@@ -32,8 +32,6 @@ APPROX_DISTINCT_RSD = 0.02
 PERCENTILE_DISTINCT_LIMIT = 1_000_000
 # A size check needs only a rough estimate; a coarser sketch is several times cheaper.
 SIZE_CHECK_RSD = 0.05
-# Relative size below which a centred sum of squares counts as zero.
-CONSTANT_TOLERANCE = 1e-10
 
 
 def _col(name: str) -> Column:
@@ -309,57 +307,32 @@ def histogram_equal_width(spark: SparkSession, df: DataFrame, col: str, bins: in
 def corr_matrix(df: DataFrame, cols: Sequence[str] | None = None, nan_as_null: bool = True) -> DataFrame:
     """Pearson correlation of every ordered pair of columns, over rows where both are present.
 
-    A first, tiny aggregation finds each column's mean and extremes. Each row
-    is then turned into one (pair, x, y) row per column pair, with values
-    shifted by the column means, and a single ``groupBy(pair)`` sums the
-    co-moments with map-side partial aggregation; the shift keeps the sums
-    free of cancellation, as in the two-pass variance, and the aggregation
-    stays six plain sums whatever the number of columns. Each pair yields both
-    orders, so the matrix is exactly symmetric; a pair with fewer than two
-    complete rows or a constant side is null, never an error, and the diagonal
-    is 1 where the column varies.
+    Each row is turned into one (pair, x, y) row per column pair, and a single
+    ``groupBy(pair)`` aggregates the co-moments about the pair's own means. Each
+    pair yields both orders, so the matrix is exactly symmetric; a pair with fewer
+    than two complete rows or a side that is constant over them is null, and the
+    diagonal is 1 where the column varies.
     """
     spark = df.sparkSession
     names = list(cols) if cols is not None else numeric_columns(df)
     k = len(names)
     clean = df.select(*[_present(df, n, nan_as_null).cast("double").alias(f"_v{i}") for i, n in enumerate(names)])
-    first = clean.agg(
-        *[F.avg(f"_v{i}") for i in range(k)], *[F.min(f"_v{i}") for i in range(k)], *[F.max(f"_v{i}") for i in range(k)]
-    ).first()
-    diagonal = [(n, n, 1.0 if first[k + i] is not None and first[k + i] < first[2 * k + i] else None) for i, n in enumerate(names)]
+    first = clean.agg(*[F.min(f"_v{i}") for i in range(k)], *[F.max(f"_v{i}") for i in range(k)]).first()
+    diagonal = [(n, n, 1.0 if first[i] is not None and first[i] < first[k + i] else None) for i, n in enumerate(names)]
     out = spark.createDataFrame(diagonal, "col_a string, col_b string, corr double")
     pairs = [(i, j) for i in range(k) for j in range(i + 1, k)]
     if not pairs:
         return out
 
-    centre = [float(first[i] or 0.0) for i in range(k)]
-    per_pair = F.array(
-        *[
-            F.struct(F.lit(p).alias("p"), (F.col(f"_v{i}") - F.lit(centre[i])).alias("x"), (F.col(f"_v{j}") - F.lit(centre[j])).alias("y"))
-            for p, (i, j) in enumerate(pairs)
-        ]
-    )
+    per_pair = F.array(*[F.struct(F.lit(p).alias("p"), F.col(f"_v{i}").alias("x"), F.col(f"_v{j}").alias("y")) for p, (i, j) in enumerate(pairs)])
     long = clean.select(F.explode(per_pair).alias("s")).select("s.*").where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    sums = long.groupBy("p").agg(
-        F.count(F.lit(1)).cast("double").alias("n"),
-        F.sum("x").alias("sx"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx_raw"),
-        F.sum(F.col("y") * F.col("y")).alias("syy_raw"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy_raw"),
-    )
-    sxx = F.col("sxx_raw") - F.col("sx") * F.col("sx") / F.col("n")
-    syy = F.col("syy_raw") - F.col("sy") * F.col("sy") / F.col("n")
-    sxy = F.col("sxy_raw") - F.col("sx") * F.col("sy") / F.col("n")
-    # A side is constant over the complete rows when its centred sum of squares
-    # vanishes next to its raw one (what is left is rounding).
-    varies = (sxx > F.lit(CONSTANT_TOLERANCE) * F.col("sxx_raw")) & (syy > F.lit(CONSTANT_TOLERANCE) * F.col("syy_raw"))
-    r = F.try_divide(sxy, F.sqrt(sxx * syy))
-    corr = F.when((F.col("n") >= 2) & varies & r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    r = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    sums = long.groupBy("p").agg(F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("corr"))
     firsts = F.array(*[F.lit(names[i]) for i, _ in pairs])
     seconds = F.array(*[F.lit(names[j]) for _, j in pairs])
     scored = sums.select(
-        F.element_at(firsts, F.col("p") + 1).alias("a"), F.element_at(seconds, F.col("p") + 1).alias("b"), corr.alias("corr")
+        F.element_at(firsts, F.col("p") + 1).alias("a"), F.element_at(seconds, F.col("p") + 1).alias("b"), "corr"
     )
     forward = scored.select(F.col("a").alias("col_a"), F.col("b").alias("col_b"), "corr")
     backward = scored.select(F.col("b").alias("col_a"), F.col("a").alias("col_b"), "corr")

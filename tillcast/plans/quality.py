@@ -3,7 +3,7 @@ rows are exact repeats or corrections of an earlier row."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.sources import tables
@@ -43,5 +43,22 @@ def repeat_and_correction_counts(spark: SparkSession, base_dir: str) -> DataFram
     return per_key.groupBy(STORE).agg(
         F.sum("rows").cast("bigint").alias("rows"),
         F.sum("repeats").cast("bigint").alias("exact_repeats"),
-        F.count_if(F.col("versions") > 1).alias("corrected_keys"),
+        F.count_if((F.col("versions") > 1) & F.col(DATE).isNotNull()).alias("corrected_keys"),
+    )
+
+
+def missing_sales_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unbroken runs of days without a record, inside each store-product series, to request them again.
+
+    One row per run: store_id, product_id, first_missing, last_missing, days.
+    """
+    days = tables.store_sales_raw(spark, base_dir).where(F.col(DATE).isNotNull()).select(STORE, PRODUCT, DATE).distinct()
+    following = F.lead(DATE).over(Window.partitionBy(STORE, PRODUCT).orderBy(DATE))
+    gaps = days.withColumn("_next", following).where(F.datediff("_next", DATE) > 1)
+    return gaps.select(
+        STORE,
+        PRODUCT,
+        F.date_add(DATE, 1).alias("first_missing"),
+        F.date_sub("_next", 1).alias("last_missing"),
+        (F.datediff("_next", DATE) - 1).cast("bigint").alias("days"),
     )

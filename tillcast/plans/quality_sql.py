@@ -18,6 +18,22 @@ k AS (
     FROM r GROUP BY store_id, sale_date, product_id
 )
 SELECT store_id, CAST(SUM(rows) AS BIGINT) AS rows, CAST(SUM(repeats) AS BIGINT) AS exact_repeats,
-       CAST(COUNT(*) FILTER (WHERE versions > 1) AS BIGINT) AS corrected_keys
+       CAST(COUNT(*) FILTER (WHERE versions > 1 AND sale_date IS NOT NULL) AS BIGINT) AS corrected_keys
 FROM k GROUP BY store_id
 """
+
+MISSING_SALES_DAYS_SQL = """
+WITH bounds AS (
+    SELECT store_id, product_id, MIN(sale_date) AS first_day, MAX(sale_date) AS last_day
+    FROM store_sales WHERE sale_date IS NOT NULL GROUP BY ALL
+),
+missing AS (
+    SELECT store_id, product_id, CAST(UNNEST(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day FROM bounds
+    EXCEPT SELECT store_id, product_id, sale_date FROM store_sales
+),
+runs AS (
+    SELECT *, day - CAST(ROW_NUMBER() OVER (PARTITION BY store_id, product_id ORDER BY day) AS INT) AS run FROM missing
+)
+SELECT store_id, product_id, MIN(day) AS first_missing, MAX(day) AS last_missing, COUNT(*) AS days
+FROM runs GROUP BY store_id, product_id, run
+"""

@@ -47,6 +47,18 @@ def daily_rollup_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollup.daily_rollup(tables.store_sales(spark, base_dir), keys=BY_STORE.keys)
 
 
+def daily_rollup_by_store_deduplicated(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily rollup per store, with repeated rows counted once and only the latest correction of each record.
+
+    A record is one date, store and product. Different rows that share its latest load time all count.
+    """
+    raw = tables.store_sales_raw(spark, base_dir)
+    record = Window.partitionBy(DATE, STORE, PRODUCT)
+    rows = raw.where(F.col(DATE).isNotNull()).distinct().withColumn("_latest", F.max("loaded_at").over(record))
+    latest = rows.where(F.col("loaded_at") == F.col("_latest")).drop("_latest")
+    return rollup.daily_rollup(tables.nan_as_null(latest), keys=BY_STORE.keys)
+
+
 def daily_rollup_by_store_product(spark: SparkSession, base_dir: str) -> DataFrame:
     """The daily rollup per store-product series, carried forward within each series."""
     return rollup.daily_rollup(tables.store_sales(spark, base_dir), keys=BY_STORE_PRODUCT.keys)

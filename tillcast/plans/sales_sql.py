@@ -254,3 +254,12 @@ FROM d GROUP BY store_id
 FIRST_ROWS_STORE_SALES_SQL = """
 SELECT * FROM store_sales ORDER BY sale_date NULLS LAST, store_id, product_id, loaded_at LIMIT 5
 """
+
+# The same rollup over the latest correction of each record, repeated rows once.
+DAILY_ROLLUP_BY_STORE_DEDUPLICATED_SQL = DAILY_ROLLUP_BY_STORE_SQL.replace(
+    "FROM store_sales",
+    """FROM (
+        SELECT DISTINCT * FROM store_sales
+        QUALIFY loaded_at = MAX(loaded_at) OVER (PARTITION BY sale_date, store_id, product_id)
+    )""",
+)

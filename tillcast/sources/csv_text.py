@@ -24,7 +24,8 @@ MISSING_TOKENS = (
 )
 
 # A comma followed by one field: quoted segments or plain characters, or an unterminated quote.
-FIELD_PATTERN = r',((?:"[^"]*"|[^,"])*(?:"[^"]*$)?)'
+# Possessive repeats keep long fields from exhausting the matcher's stack.
+FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+")*+(?:"[^"]*+\z)?)'
 
 # Header name, output column and kind of each sales column, in output order.
 FEED_COLUMNS = (
@@ -103,13 +104,12 @@ def classify_lines(lines: DataFrame, max_broadcast_files: int = 200_000) -> Data
     data = lines.where(F.col("line_no") > 1).select("file_name", "line_no", "line")
     joined = data.join(headers, "file_name", "left")
     text = strip_line_end(F.col("line"))
-    with_fields = joined.select("file_name", "line_no", "line", "names", text.alias("_text"), split_fields(text).alias("_f"))
+    with_fields = joined.select("file_name", "line_no", "line", "names", text.alias("_text"), F.transform(split_fields(text), lambda field: to_null(unquote(field))).alias("_f"))
 
-    # Only the ten named fields are cleaned, each as a plain compiled expression.
     values = {}
     for name, out, _kind in FEED_COLUMNS:
         pos = F.array_position(F.col("names"), F.lit(name)).cast("int")
-        values[out] = F.when(pos > 0, to_null(unquote(F.try_element_at(F.col("_f"), pos))))
+        values[out] = F.when(pos > 0, F.try_element_at(F.col("_f"), pos))
     raw = with_fields.select("file_name", "line_no", "line", "_text", F.col("names"), F.col("_f"), *[v.alias(k) for k, v in values.items()])
 
     wrong_count = F.coalesce(F.size("_f") != F.size("names"), F.lit(True))

@@ -8,9 +8,10 @@ NaN would otherwise poison a daily mean.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, StructType
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -22,6 +23,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
+    """What a job has written to ``path`` so far, or None before its first write; any other fault is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def nan_as_null(df: DataFrame) -> DataFrame:
     """Replace NaN by NULL in every floating-point column, keeping column order."""
     floats = {f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))}

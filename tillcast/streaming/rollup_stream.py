@@ -1,48 +1,42 @@
 """Per-store daily totals and means kept current while sales rows stream in.
 
-A stateful streaming aggregation keyed by (store, day) emits, in update mode,
-the full current aggregate of every key a micro-batch touched. Each micro-batch
-then upserts those rows into a Parquet daily table partitioned by month:
-untouched rows of a changed month are kept, the changed rows replace their old
-versions, and only the changed month partitions are rewritten (dynamic
-partition overwrite). The upsert is a pure function of the emitted aggregates, so a
-micro-batch replayed after a restart rewrites the same rows and nothing is
-counted twice. A watermark on the sale date, with an allowed lateness well
-above the longest observed delivery delay, bounds the state to recent days.
+Each micro-batch is reduced to sums and counts per store and day, written under its
+batch id. The days that it touches are then summed again over all batches and
+replace their old rows in a Parquet daily table partitioned by month; only changed
+months are rewritten. A row counts however late it comes. A batch replayed after a
+restart replaces its own sums, so nothing is counted twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from tillcast.operators.rollup import sum_or_zero
-from tillcast.sources.tables import nan_as_null
+from tillcast.sources.tables import nan_as_null, read_written
 from tillcast.spec import DATE, MEAN_COLUMNS, STORE, TARGET
 
 DAILY_COLUMNS = (STORE, DATE, TARGET, "rows", *MEAN_COLUMNS)
-DEFAULT_LATENESS = "120 days"
 MONTH = "sale_month"
 
 
-def _read_existing(spark: SparkSession, table_path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table_path)
-    except AnalysisException:
-        return None
+DAILY_SCHEMA = (
+    f"{STORE} bigint, {DATE} date, {TARGET} bigint, rows bigint, "
+    + ", ".join(f"{c} double" for c in MEAN_COLUMNS)
+    + f", {MONTH} date"
+)
 
 
-def upsert_days(spark: SparkSession, changed: DataFrame, table_path: str, batch_id: int) -> None:
+def upsert_days(spark: SparkSession, changed: DataFrame, table_path: str) -> None:
     """Replace the rows of ``changed`` (keyed by store and date) in the daily table."""
     changed = changed.select(*DAILY_COLUMNS).persist()
     try:
         months = [r[0] for r in changed.select(F.trunc(DATE, "MM")).distinct().collect()]
         if not months:
             return
-        existing = _read_existing(spark, table_path)
+        existing = read_written(spark, table_path, DAILY_SCHEMA)
         merged = changed
         if existing is not None:
             kept = (
@@ -51,7 +45,7 @@ def upsert_days(spark: SparkSession, changed: DataFrame, table_path: str, batch_
                 .join(changed.select(STORE, DATE), [STORE, DATE], "left_anti")
             )
             merged = kept.unionByName(changed)
-        staging = f"{table_path.rstrip('/')}_staging/batch={batch_id}"
+        staging = f"{table_path.rstrip('/')}_staging"
         merged.withColumn(MONTH, F.trunc(DATE, "MM")).write.mode("overwrite").parquet(staging)
         (
             spark.read.parquet(staging)
@@ -65,20 +59,26 @@ def upsert_days(spark: SparkSession, changed: DataFrame, table_path: str, batch_
         changed.unpersist()
 
 
-def daily_aggregates(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """The streaming per-store daily aggregate, with state bounded by ``lateness``."""
-    clean = nan_as_null(stream).where(F.col(DATE).isNotNull()).withColumn("_day", F.col(DATE).cast("timestamp"))
-    return (
-        clean.withWatermark("_day", lateness)
-        .groupBy(STORE, "_day")
-        .agg(
-            sum_or_zero(TARGET).alias(TARGET),
-            F.count(F.lit(1)).alias("rows"),
-            *[F.avg(c).cast("double").alias(c) for c in MEAN_COLUMNS],
-        )
-        .withColumn(DATE, F.to_date("_day"))
-        .drop("_day")
-    )
+def daily_sums(rows: DataFrame) -> DataFrame:
+    """Units, rows, and each measure's sum and count, per store and day."""
+    measures = [f(c).alias(f"{c}_{name}") for c in MEAN_COLUMNS for name, f in (("sum", _sum), ("count", F.count))]
+    dated = nan_as_null(rows).where(F.col(DATE).isNotNull())
+    return dated.groupBy(STORE, DATE).agg(sum_or_zero(TARGET).alias(TARGET), F.count(F.lit(1)).alias("rows"), *measures)
+
+
+def _sum(column: str) -> Column:
+    return F.sum(F.col(column).cast("double"))
+
+
+def update_days(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str) -> None:
+    """Record a batch's sums and rebuild the days that it touches from the sums of all batches."""
+    sums_path = f"{table_path.rstrip('/')}_sums"
+    daily_sums(batch).write.mode("overwrite").parquet(f"{sums_path}/batch_id={batch_id}")
+    sums = spark.read.parquet(sums_path)
+    changed = sums.where(F.col("batch_id") == batch_id).select(STORE, DATE)
+    means = [F.try_divide(F.sum(f"{c}_sum"), F.sum(f"{c}_count")).alias(c) for c in MEAN_COLUMNS]
+    totals = [F.sum(c).alias(c) for c in (TARGET, "rows")]
+    upsert_days(spark, sums.join(changed, [STORE, DATE], "left_semi").groupBy(STORE, DATE).agg(*totals, *means), table_path)
 
 
 def start_daily_rollup_stream(
@@ -88,17 +88,15 @@ def start_daily_rollup_stream(
     table_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
-    lateness: str = DEFAULT_LATENESS,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream from Parquet files landing in ``source_path``."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    aggregates = daily_aggregates(reader.parquet(source_path), lateness)
     writer = (
-        aggregates.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: upsert_days(spark, df, table_path, batch_id))
+        reader.parquet(source_path)
+        .writeStream.foreachBatch(lambda batch, batch_id: update_days(spark, batch, batch_id, table_path))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

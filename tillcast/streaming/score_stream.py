@@ -1,25 +1,43 @@
 """Forecast requests scored as they arrive, with the model loaded once at start.
 
-Repeated deliveries are removed with ``dropDuplicatesWithinWatermark`` on the
-request id: a copy carries its original's ``received_at`` and follows it within
-the watermark delay, so per-request state can be dropped once the watermark has
-passed. Validation and scoring are stateless projections. Results go to a
-Parquet file sink, whose commit log makes the output exactly-once across a stop
-and a restart from the checkpoint.
+Each micro-batch drops its repeated deliveries and the requests that earlier
+batches have answered, however long ago, then scores the rest into a folder named
+by the batch id. A copy carries its original's ``received_at``, so only answers to
+requests of the same times are searched. A batch replayed after a restart leaves
+its own folder out of that search and rewrites the same rows.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillcast.operators.forest import load_model
-from tillcast.operators.requests import parse_form
+from tillcast.operators.requests import validate_requests
 from tillcast.operators.scoring import score_validated
+from tillcast.sources.tables import read_written
 
-DEFAULT_DEDUPE_DELAY = "10 minutes"
+ANSWERS = "request_id bigint, forecast_units bigint, error string, received_at timestamp_ntz, batch_id bigint"
+
+
+def score_batch(batch: DataFrame, batch_id: int, model: PipelineModel, sink_path: str) -> None:
+    """Answer the batch's requests that no other batch has answered."""
+    batch = batch.persist()
+    try:
+        first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
+        answered = read_written(batch.sparkSession, sink_path, ANSWERS)
+        new = batch
+        if answered is not None and first is not None:
+            others = answered.where((F.col("batch_id") != batch_id) & F.col("received_at").between(first, last))
+            new = batch.join(others.select("request_id"), "request_id", "left_anti")
+        times = new.groupBy("request_id").agg(F.min("received_at").alias("received_at"))
+        scores = score_validated(model, validate_requests(new.select(batch.columns)))
+        scores.join(times, "request_id").write.mode("overwrite").parquet(f"{sink_path}/batch_id={batch_id}")
+    finally:
+        batch.unpersist()
 
 
 def start_score_stream(
@@ -30,7 +48,6 @@ def start_score_stream(
     sink_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
-    dedupe_delay: str = DEFAULT_DEDUPE_DELAY,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start scoring requests landing as Parquet files in ``source_path``.
@@ -42,14 +59,9 @@ def start_score_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    requests = reader.parquet(source_path)
-    timed = requests.withColumn("_event_time", F.col("received_at").cast("timestamp"))
-    unique = timed.withWatermark("_event_time", dedupe_delay).dropDuplicatesWithinWatermark(["request_id"])
-    scored = score_validated(model, parse_form(unique))
     writer = (
-        scored.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", sink_path)
+        reader.parquet(source_path)
+        .writeStream.foreachBatch(lambda batch, batch_id: score_batch(batch, batch_id, model, sink_path))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -58,4 +70,4 @@ def start_score_stream(
 
 def read_scores(spark: SparkSession, sink_path: str) -> DataFrame:
     """Committed results of the scoring stream."""
-    return spark.read.parquet(sink_path).select("request_id", "forecast_units", "error")
+    return spark.read.schema(ANSWERS).parquet(sink_path).select("request_id", "forecast_units", "error")
