@@ -126,7 +126,9 @@ def _marked(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
     for number in range(BATCHES):
         each = lines.where(F.col("batch") == number).select(F.explode(F.array_distinct("lines")).alias("line"))
         runs.add(each.where("line is not null").groupBy("line").agg(F.count("*").alias("docs")))
-    found = lines.select("id_hash", "text_hash", F.posexplode("lines").alias("position", "line")).join(runs.frequent(), "line")
+    # Written first, so that the join has an exchange of its own on either side and can split a line that is everywhere.
+    frequent = runs.frequent().checkpoint()
+    found = lines.select("id_hash", "text_hash", F.posexplode("lines").alias("position", "line")).join(frequent, "line")
     dropped = found.groupBy("id_hash", "text_hash").agg(F.collect_set("position").alias("dropped")).checkpoint()
     runs.close()
     return docs.select(F.struct(*docs.columns).alias("doc"), *row).join(dropped, ["id_hash", "text_hash"], "left")
