@@ -128,7 +128,8 @@ def test_bpe_equals_the_library_and_decodes(documents):
         text = texts[row.doc_id] or ""
         assert np.frombuffer(row.ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
         assert row.back == text
-
+    both = docs.select("doc_id", bpe.round_trip("text", vocabulary).alias("coded")).select("doc_id", "coded.*")
+    assert both.exceptAll(docs.select("doc_id", bpe.encode("text", vocabulary).alias("ids")).select("*", bpe.decode("ids", vocabulary))).isEmpty()
 
 def test_both_segment_trees_merge_alike():
     encoder, draw = bpe.ByteBpe(bpe.read_vocabulary()), random.Random(4)

@@ -240,6 +240,21 @@ def decode(ids: Column | str, vocabulary: bytes) -> Column:
     return F.pandas_udf(texts, T.StringType())(ids)
 
 
+def round_trip(text: Column | str, vocabulary: bytes) -> Column:
+    """``ids`` as ``encode`` gives them, and ``decoded``, the text that ``decode`` makes of them.
+
+    Both in one Python worker, so an executor holds one vocabulary and word cache for each running task.
+    """
+
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            coder = load(vocabulary)
+            ids = list(coder.encode(texts))
+            yield pd.DataFrame({"ids": ids, "decoded": [coder.decode(x) for x in ids]}, dtype=object)
+
+    return F.pandas_udf(both, "ids binary, decoded string")(text)
+
+
 def n_tokens(ids: Column | str) -> Column:
     """The number of tokens in packed ids."""
     return (F.octet_length(ids) / 4).cast("long")

@@ -47,13 +47,13 @@ def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def token_digests(docs: DataFrame) -> DataFrame:
     """doc_id, packed token ids, their number, and digests of the ids and of the decoded text."""
     vocabulary = bpe.read_vocabulary()
-    encoded = docs.select("doc_id", bpe.encode("text", vocabulary).alias("ids"))
-    return encoded.select(
+    coded = docs.select("doc_id", bpe.round_trip("text", vocabulary).alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         "ids",
         bpe.n_tokens("ids").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
