@@ -51,6 +51,11 @@ def feed_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return csv_text.file_summary(lines, csv_text.classify_lines(lines))
 
 
+def infer_sales_feed_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The column types of every uploaded file, inferred from all its values."""
+    return csv_text.inferred_schema(tables.sales_feed_lines(spark, base_dir))
+
+
 def daily_units_from_parsed(parsed: DataFrame) -> DataFrame:
     """Units and parsed rows per store and date; rows without a date or store are left out."""
     dated = parsed.where(F.col("sale_date").isNotNull() & F.col("store_id").isNotNull())

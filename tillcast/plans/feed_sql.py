@@ -105,3 +105,24 @@ SELECT store_id, sale_date, CAST(COALESCE(SUM(units_sold), 0) AS BIGINT) AS unit
 FROM c WHERE t <> '' AND reason IS NULL AND sale_date IS NOT NULL AND store_id IS NOT NULL
 GROUP BY store_id, sale_date
 """
+
+INFER_SALES_FEED_SCHEMA_SQL = f"""
+WITH {CLASSIFIED_LINES_CTES},
+n AS (SELECT file_name, CAST(unnest(range(1, len(names) + 1)) AS INTEGER) AS position, names FROM h),
+e AS (
+    SELECT file_name, unnest(range(1, len(f) + 1)) AS position, unnest(f) AS x
+    FROM d WHERE t <> '' AND len(f) = len(names)
+),
+g AS (
+    SELECT file_name, position, COUNT(x) AS non_null, COUNT(*) - COUNT(x) AS nulls,
+           BOOL_AND(regexp_full_match(x, '[+-]?[0-9]+') AND TRY_CAST(x AS BIGINT) IS NOT NULL) FILTER (WHERE x IS NOT NULL) AS whole,
+           BOOL_AND(regexp_full_match(x, '{_DECIMAL}')) FILTER (WHERE x IS NOT NULL) AS decimal,
+           BOOL_AND(regexp_full_match(x, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(x AS DATE) IS NOT NULL) FILTER (WHERE x IS NOT NULL) AS dated
+    FROM e GROUP BY file_name, position
+)
+SELECT file_name, position, names[position] AS column_name,
+       CASE WHEN COALESCE(non_null, 0) = 0 THEN 'double' WHEN whole THEN 'bigint' WHEN decimal THEN 'double'
+            WHEN dated THEN 'date' ELSE 'string' END AS data_type,
+       CAST(COALESCE(non_null, 0) AS BIGINT) AS non_null, CAST(COALESCE(nulls, 0) AS BIGINT) AS nulls
+FROM n LEFT JOIN g USING (file_name, position)
+"""

@@ -8,19 +8,23 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillcast.functions.inference import inferred_type
 from tillcast.sources.csv_text import MISSING_TOKENS
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a headed CSV; doubled quotes inside quotes are one quote and the
     missing-value tokens read as null. With a schema, columns are cast to it
-    (unparsable text becomes null); without one every column stays text."""
+    (unparsable text becomes null); without one each column gets the first of
+    bigint, double and date that all its values fit, or stays text, at the cost of
+    one more pass over the file."""
     raw = spark.read.option("header", True).option("escape", '"').option("multiLine", False).csv(path)
     cleaned = raw.select(
         *[F.when(F.col(f"`{c}`").isin(*MISSING_TOKENS) | (F.col(f"`{c}`") == ""), None).otherwise(F.col(f"`{c}`")).alias(c) for c in raw.columns]
     )
     if schema is None:
-        return cleaned
+        found = cleaned.agg(*[inferred_type(F.col(f"`{c}`")) for c in cleaned.columns]).first()
+        return cleaned.select(*[F.col(f"`{c}`").cast(kind).alias(c) for c, kind in zip(cleaned.columns, found)])
     return cleaned.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

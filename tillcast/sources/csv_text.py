@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.inference import inferred_type
 from tillcast.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, parse_iso_date
 from tillcast.operators.joins import broadcast_if_small
 
@@ -91,20 +92,50 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return header.select("file_name", "header", F.transform(split_fields(F.col("header")), unquote).alias("names"))
 
 
-def classify_lines(lines: DataFrame, max_broadcast_files: int = 200_000) -> DataFrame:
-    """Every data line (line_no > 1) with its outcome: 'parsed', 'rejected' or 'empty'.
+def data_lines(lines: DataFrame) -> DataFrame:
+    """Every data line (line_no > 1) with its file's header ``names``, its text ``_text`` and its fields ``_f``.
 
-    Carries the typed columns for parsed lines, the first rejection ``reason``
-    for rejected ones, and the original ``line``. The header table has one row
-    per file; it is broadcast when that count is within ``max_broadcast_files``,
+    The header table has one row per file; it is broadcast when its text is small,
     and otherwise joined by a shuffle on file_name, where adaptive execution
     splits a file holding many lines.
     """
-    headers = broadcast_if_small(file_headers(lines).select("file_name", "names"), max_broadcast_files)
+    headers = broadcast_if_small(file_headers(lines).select("file_name", "names"))
     data = lines.where(F.col("line_no") > 1).select("file_name", "line_no", "line")
     joined = data.join(headers, "file_name", "left")
     text = strip_line_end(F.col("line"))
-    with_fields = joined.select("file_name", "line_no", "line", "names", text.alias("_text"), F.transform(split_fields(text), lambda field: to_null(unquote(field))).alias("_f"))
+    fields = F.transform(split_fields(text), lambda field: to_null(unquote(field)))
+    return joined.select("file_name", "line_no", "line", "names", text.alias("_text"), fields.alias("_f"))
+
+
+def inferred_schema(lines: DataFrame) -> DataFrame:
+    """Per file and header field: the type that all its values fit, and how many are null.
+
+    Empty lines and those with another number of fields than the header are left out.
+    """
+    whole = data_lines(lines).where((F.col("_text") != "") & (F.size("_f") == F.size("names")))
+    values = whole.select("file_name", F.posexplode("_f").alias("at", "value"))
+    value = F.col("value")
+    found = values.groupBy("file_name", "at").agg(
+        inferred_type(value).alias("data_type"), F.count(value).alias("non_null"), F.count_if(value.isNull()).alias("nulls")
+    )
+    columns = file_headers(lines).select("file_name", F.posexplode("names").alias("at", "column_name"))
+    return columns.join(found, ["file_name", "at"], "left").select(
+        "file_name",
+        (F.col("at") + 1).alias("position"),
+        "column_name",
+        F.coalesce("data_type", F.lit("double")).alias("data_type"),
+        F.coalesce("non_null", F.lit(0)).alias("non_null"),
+        F.coalesce("nulls", F.lit(0)).alias("nulls"),
+    )
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Every data line (line_no > 1) with its outcome: 'parsed', 'rejected' or 'empty'.
+
+    Carries the typed columns for parsed lines, the first rejection ``reason``
+    for rejected ones, and the original ``line``.
+    """
+    with_fields = data_lines(lines)
 
     values = {}
     for name, out, _kind in FEED_COLUMNS:
