@@ -11,11 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_date(col: Column | str, fmt: str | None = None) -> Column:
-    """Text to date; raises on malformed text under ANSI mode."""
-    return F.to_date(col, fmt) if fmt else F.to_date(col)
-
-
 def dayofweek(col: Column | str) -> Column:
     return F.weekday(col)
 

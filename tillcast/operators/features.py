@@ -74,9 +74,9 @@ def build_features(daily: DataFrame, spec: SeriesSpec) -> DataFrame:
     )
 
 
-def feature_table(sales: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """Model-ready rows: the daily rollup without weather, features, nulls dropped."""
-    daily = daily_rollup(
+def model_days(sales: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """The daily rollup that features are built from: without weather."""
+    return daily_rollup(
         sales,
         date=spec.date,
         target=spec.target,
@@ -84,8 +84,16 @@ def feature_table(sales: DataFrame, spec: SeriesSpec) -> DataFrame:
         modes=tuple(m for m in spec.modes if m != "weather_condition"),
         keys=spec.keys,
     )
-    feats = build_features(daily, spec)
-    return drop_incomplete(feats).select(*spec.keys, spec.date, spec.target, *spec.features)
+
+
+def model_rows(days: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """Features of ``model_days``, without the rows that miss one."""
+    return drop_incomplete(build_features(days, spec)).select(*spec.keys, spec.date, spec.target, *spec.features)
+
+
+def feature_table(sales: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """Model-ready rows of a sales table."""
+    return model_rows(model_days(sales, spec), spec)
 
 
 def holdout_split(df: DataFrame, spec: SeriesSpec) -> DataFrame:

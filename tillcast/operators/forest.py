@@ -63,7 +63,7 @@ def forest_pipeline(features: Sequence[str] = FEATURES, target: str = TARGET, pr
 
 def deterministic_layout(df: DataFrame, order_keys: Sequence[str], rows: int) -> DataFrame:
     """Rows hash-partitioned on their unique key and sorted, in a row-count derived number of partitions."""
-    parts = max(MIN_PARTITIONS, min(4096, math.ceil(rows / ROWS_PER_PARTITION)))
+    parts = max(MIN_PARTITIONS, math.ceil(rows / ROWS_PER_PARTITION))
     return df.repartition(parts, *order_keys).sortWithinPartitions(*order_keys)
 
 

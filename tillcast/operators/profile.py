@@ -3,10 +3,8 @@ histograms and correlations.
 
 Per-column summaries are computed in **one** aggregation over the table, whose
 partial aggregates run on the executors; the single result row is then
-exploded into one row per column. Exact quartiles of whole columns use the
-in-memory ``percentile`` aggregate only for columns with a bounded number of
-distinct values and otherwise a distributed rank search over sorted
-(value, count) pairs; per-group quartiles
+exploded into one row per column. Exact quartiles of whole columns come from
+running counts over sorted (value, count) pairs; per-group quartiles
 (``describe_grouped``, whose groups are bounded daily series) use
 ``percentile``. The ``approx`` variants use ``percentile_approx`` and
 ``approx_count_distinct`` with fixed-size sketches and skip the sort.
@@ -27,11 +25,6 @@ QUARTILES = [0.25, 0.5, 0.75]
 APPROX_ACCURACY = 10000
 # Relative standard deviation of the distinct-count sketch.
 APPROX_DISTINCT_RSD = 0.02
-# Distinct values up to which a column's exact quartiles may use the
-# in-memory percentile aggregate (one buffer entry per distinct value).
-PERCENTILE_DISTINCT_LIMIT = 1_000_000
-# A size check needs only a rough estimate; a coarser sketch is several times cheaper.
-SIZE_CHECK_RSD = 0.05
 
 
 def _col(name: str) -> Column:
@@ -138,35 +131,11 @@ def _null_stats() -> list[Column]:
     return [F.lit(None).cast("double").alias(n) for n in ("mean", "std", "min", "q25", "q50", "q75", "max")]
 
 
-def _exact_quartiles(df: DataFrame, vals: list[Column]) -> list[list[float | None]]:
-    """Exact quartiles per value expression, choosing the method by column cardinality.
-
-    A sketch estimate of each column's distinct values decides: up to
-    PERCENTILE_DISTINCT_LIMIT the in-memory ``percentile`` aggregate, whose
-    buffer holds one entry per distinct value, is safe; beyond it the
-    distributed rank search in ``quantiles`` is used, which never gathers a
-    column in one task.
-    """
-    estimates = df.agg(*[F.approx_count_distinct(x, SIZE_CHECK_RSD) for x in vals]).first()
-    small = [i for i, e in enumerate(estimates) if e <= PERCENTILE_DISTINCT_LIMIT]
-    large = [i for i, e in enumerate(estimates) if e > PERCENTILE_DISTINCT_LIMIT]
-    out: list[list[float | None]] = [[None] * len(QUARTILES) for _ in vals]
-    if small:
-        row = df.agg(*[_quartiles(vals[i], approx=False) for i in small]).first()
-        for k, i in enumerate(small):
-            if row[k] is not None:
-                out[i] = list(row[k])
-    if large:
-        for i, qs in zip(large, exact_quantiles(df, [vals[i] for i in large], QUARTILES)):
-            out[i] = qs
-    return out
-
-
 def describe(df: DataFrame, cols: Sequence[str] | None = None, approx: bool = False, nan_as_null: bool = True) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max per numeric column.
 
     Exact quartiles interpolate linearly at position p*(n-1) of the sorted
-    values and are computed when this is called (see ``_exact_quartiles``);
+    values and are computed when this is called;
     with ``approx`` they are sketch values whose rank is within
     1/APPROX_ACCURACY of the row count of the exact position.
     """
@@ -179,7 +148,7 @@ def describe(df: DataFrame, cols: Sequence[str] | None = None, approx: bool = Fa
     if approx:
         stats = [_numeric_struct(i) for i in range(len(names))]
     else:
-        exact = _exact_quartiles(df, vals)
+        exact = exact_quantiles(df, vals, QUARTILES)
         stats = [_numeric_struct(i, [F.lit(q).cast("double") for q in exact[i]]) for i in range(len(names))]
     structs = [
         F.struct(F.lit(n).alias("column_name"), F.col(f"_n{i}").alias("count"), *stats[i])
@@ -258,13 +227,13 @@ def cross_counts(df: DataFrame, x: str, hue: str) -> DataFrame:
 def histogram_discrete(df: DataFrame, col: str) -> DataFrame:
     """Unit bins [v - 0.5, v + 0.5) for every integer v from the smallest to the largest value.
 
-    Counts are aggregated first; the empty bins between come from a ``sequence``
-    over the aggregated extremes, so no row-level data is collected.
+    Counts are aggregated first; only their extremes reach the driver, and the bins
+    between, empty ones included, are made by the tasks.
     """
     v = F.floor(_col(col).cast("double") + F.lit(0.5))
     counts = df.where(_col(col).isNotNull()).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("count"))
-    bins = counts.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).where(F.col("lo").isNotNull())
-    all_bins = bins.select(F.explode(F.sequence("lo", "hi")).alias("v"))
+    lo, hi = counts.agg(F.min("v"), F.max("v")).first()
+    all_bins = df.sparkSession.range(0 if lo is None else lo, 0 if hi is None else hi + 1).withColumnRenamed("id", "v")
     return (
         all_bins.join(counts, "v", "left")
         .select(

@@ -1,74 +1,42 @@
-"""Exact quantiles with no group held whole in one task.
+"""Exact quantiles with no column held whole in one task.
 
 ``percentile`` merges every distinct value of a column into one aggregation
-buffer, which grows without bound on id-like columns. Here each column's
-values are first reduced to (value, count) pairs on the executors, those pairs
-are range-sorted across the cluster, and two passes over the sorted partitions
-find the values at the needed ranks: the first returns each partition's row
-count per column (partitions x columns small integers), the second emits only
-the handful of values whose rank is wanted. Quantiles interpolate linearly at
-position p*(n-1) of the ascending values, counted from 0.
+buffer, which grows without bound on id-like columns. Here each column's values
+are first reduced to (value, count) pairs. Running counts over the sorted pairs
+give each value the ranks that it covers, and an aggregation picks the values at
+the needed ranks.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.operators.running import sum_before
 
-def _partition_totals(index, rows):
-    totals: dict[int, int] = {}
-    for column, _, count in rows:
-        totals[column] = totals.get(column, 0) + count
-    yield index, totals
 
+def _value_at(rank: Column) -> Column:
+    covered = (F.col("before") <= rank) & (rank < F.col("before") + F.col("n"))
+    return F.max(F.when(covered, F.col("v")))
 
-def exact_quantiles(df: DataFrame, values: Sequence[Column], probs: Sequence[float]) -> list[list[float | None]]:
-    """For each value expression, its exact quantiles at ``probs`` (None when it has no values)."""
-    spark = df.sparkSession
-    cells = F.array(*[F.struct(F.lit(i).alias("c"), v.cast("double").alias("v")) for i, v in enumerate(values)])
-    long = df.select(F.explode(cells).alias("s")).select("s.c", "s.v").where(F.col("v").isNotNull())
-    counts = long.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
-    ordered = counts.orderBy("c", "v").rdd.map(tuple).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        per_partition = dict(ordered.mapPartitionsWithIndex(_partition_totals).collect())
-        offsets: dict[tuple[int, int], int] = {}
-        totals: dict[int, int] = {}
-        for index in sorted(per_partition):
-            for column, count in per_partition[index].items():
-                offsets[(index, column)] = totals.get(column, 0)
-                totals[column] = totals.get(column, 0) + count
-        positions = {c: [p * (n - 1) for p in probs] for c, n in totals.items()}
-        wanted = {c: sorted({r for pos in ps for r in (math.floor(pos), math.ceil(pos))}) for c, ps in positions.items()}
-        shared = spark.sparkContext.broadcast((offsets, wanted))
 
-        def pick(index, rows):
-            offs, ranks = shared.value
-            seen: dict[int, int] = {}
-            for column, value, count in rows:
-                start = offs[(index, column)] + seen.get(column, 0)
-                for rank in ranks.get(column, ()):
-                    if start <= rank < start + count:
-                        yield column, rank, value
-                seen[column] = seen.get(column, 0) + count
+def _quantile(prob: float) -> Column:
+    """Linear interpolation at position prob * (total - 1) of the ascending values, counted from 0."""
+    position = F.lit(float(prob)) * (F.col("total") - 1)
+    low, high = _value_at(F.floor(position)), _value_at(F.ceil(position))
+    return F.when(low == high, low).otherwise(low + (position - F.floor(position)) * (high - low))
 
-        found = {(c, r): v for c, r, v in ordered.mapPartitionsWithIndex(pick).collect()}
-        shared.unpersist()
-    finally:
-        ordered.unpersist()
 
-    out = []
-    for i in range(len(values)):
-        if i not in positions:
-            out.append([None] * len(probs))
-            continue
-        qs = []
-        for pos in positions[i]:
-            lo, hi = found[(i, math.floor(pos))], found[(i, math.ceil(pos))]
-            qs.append(lo + (pos - math.floor(pos)) * (hi - lo))
-        out.append(qs)
-    return out
+def exact_quantiles(df: DataFrame, values: Sequence[Column], probs: Sequence[float]) -> list[list[float | None]]:
+    """For each value expression, its exact quantiles at ``probs`` (None when it has no values)."""
+    if not values:
+        return []
+    cells = F.array(*[F.struct(F.lit(i).alias("c"), v.cast("double").alias("v")) for i, v in enumerate(values)])
+    counts = df.select(F.inline(cells)).where(F.col("v").isNotNull()).groupBy("c", "v").agg(F.count("*").alias("n"))
+    ranked = sum_before(counts, ["c"], "v", "n")
+    totals = ranked.groupBy("c").agg(F.sum("n").alias("total"))
+    found = ranked.join(totals, "c").groupBy("c", "total").agg(F.array(*[_quantile(p) for p in probs]).alias("quantiles"))
+    by_column = {row["c"]: row["quantiles"] for row in found.collect()}
+    return [by_column.get(i, [None] * len(probs)) for i in range(len(values))]

@@ -14,7 +14,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "tillcast", **conf: str) -> SparkSession:
@@ -83,6 +83,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return work_dir(spark, "runs", job, uuid.uuid4().hex)
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder and read back, for jobs that use it more than once."""
+    path = run_dir(df.sparkSession, job) + "/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def source_tag(path: str) -> str:
     """A short stable tag for an input folder, used to key artefacts built from it."""
     absolute = path if re.match(r"[A-Za-z][\w+.-]*:", path) else os.path.abspath(path)
