@@ -224,6 +224,15 @@ def test_likeness_of_texts():
     assert of("aaaa", "aaaaa") < 1
 
 
+def test_likeness_sees_what_agrees_between_edits():
+    of = lambda a, b: fingerprints.likeness_of(fingerprints.fingerprint_text(a), fingerprints.fingerprint_text(b))
+    text = prose(9, 1000)
+    tenth = len(text) // 10
+    assert of("<" + text + ">", "[" + text + "]") > 0.9
+    assert of(text, text[:tenth] + "#" + text[tenth:-tenth] + "#" + text[-tenth:]) > 0.8
+    assert of(text, prose(10, 500) + text[: len(text) // 2] + prose(11, 500)) == pytest.approx(1 / 3, abs=0.14)
+
+
 def test_languages_are_told_apart(documents):
     words = {"en": ("the", "and", "with", "water", "house"), "de": ("und", "der", "mit", "wasser", "haus"), "fr": ("et", "le", "avec", "eau", "maison")}
     rows = [(i, prose(i, 12, words[lang]), lang, "s") for i, lang in enumerate(list(words) * 30)]

@@ -5,9 +5,10 @@ primes. The difference of two prefixes is the hash of the span between them, so
 two spans are compared in constant time, and a binary search over lengths finds how
 far two texts agree from given positions on.
 
-A fingerprint keeps the whole text's hash and short hashes of its beginnings and ends
-of growing lengths. Two fingerprints tell, by the same binary search, how much of the
-texts agrees at the beginning and at the end.
+A fingerprint keeps the whole text's hash, short hashes of its beginnings and ends of
+growing lengths, and the smallest hashes of its spans of a fixed length. Two fingerprints
+tell, by the same binary search, how much of the texts agrees at the beginning and at the
+end, and by the spans that both selected, about how much agrees anywhere.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from pyspark.sql import types as T
 PRIMES = (2**31 - 1, 2**31 - 19)
 BASES = (911_382_323, 972_663_749)
 SAMPLE_DIGITS = 4  # hexadecimal digits of the hash of a beginning or end
+SPAN_CHARS = 32
+SPANS_KEPT = 64
+SPAN_DIGITS = 8
 
 
 @cache
@@ -51,7 +55,7 @@ class PrefixHashes:
             terms = codes * powers(which, self.length)[: self.length] % np.uint64(modulus)
             self.sums[which][1:] = np.cumsum(terms) % np.uint64(modulus)
 
-    def spans(self, which: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    def spans(self, which: int, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
         """The hashes of spans, independent of where they lie."""
         modulus = np.uint64(PRIMES[which])
         difference = (self.sums[which][end] + modulus - self.sums[which][start]) % modulus
@@ -87,28 +91,44 @@ def sampled_lengths(octaves: int = 40) -> np.ndarray:
 
 
 def fingerprint_text(text: str | None) -> str:
-    """Length, hash, beginnings and ends of a text, joined by hyphens. A null text counts as empty."""
+    """Length, hash, beginnings, ends and selected spans of a text, joined by hyphens. A null text counts as empty."""
     hashes = PrefixHashes(text or "")
     n = hashes.length
     lengths = sampled_lengths()[: np.searchsorted(sampled_lengths(), n, "right")]
     start, end = np.zeros_like(lengths), np.full_like(lengths, n)
     beginnings, ends = (hashes.spans(0, a, b) for a, b in ((start, lengths), (end - lengths, end)))
     whole = "".join(f"{int(sums[-1]):08x}" for sums in hashes.sums)
-    return "-".join([f"{n:x}", whole, *((x & np.uint64(0xFFFF)).astype(">u2").tobytes().hex() for x in (beginnings, ends))])
+    samples = [(x & np.uint64(0xFFFF)).astype(">u2").tobytes().hex() for x in (beginnings, ends)]
+    spans = hashes.spans(0, slice(0, max(n - SPAN_CHARS + 1, 0)), slice(SPAN_CHARS, n + 1))
+    spans = np.sort(spans.astype(np.uint32))
+    different = np.ones(len(spans), bool)
+    different[1:] = spans[1:] != spans[:-1]
+    return "-".join([f"{n:x}", whole, *samples, spans[different][:SPANS_KEPT].astype(">u4").tobytes().hex()])
+
+
+def shared_spans(one: str, other: str) -> float:
+    """The estimated part of the different spans of the text with more of them that the other has too."""
+    a, b = ({spans[i : i + SPAN_DIGITS] for i in range(0, len(spans), SPAN_DIGITS)} for spans in (one, other))
+    smallest = {*sorted(a | b)[:SPANS_KEPT]}  # of both texts together
+    return len(a & b & smallest) / max(len(a & smallest), len(b & smallest), 1)
 
 
 def likeness_of(one: str, other: str) -> float:
-    """The part of the longer text that agrees at the beginning and end, from 0 to 1; 1 for equal fingerprints only."""
+    """The part of the longer text that agrees with the other, from 0 to 1; 1 for equal fingerprints only.
+
+    The larger of two figures: what agrees at the beginning and end, and the estimate from
+    spans anywhere, whose standard error is about 0.07. Texts shorter than a span have only the first.
+    """
     if one == other:
         return 1.0
-    (n, _, *samples), (m, _, *others) = one.split("-"), other.split("-")
+    (n, _, *samples, spans), (m, _, *others, other_spans) = one.split("-"), other.split("-")
     shorter, longer = sorted((int(n, 16), int(m, 16)))
     agreed = 0
     for a, b in zip(samples, others):
         digits = SAMPLE_DIGITS
         count = _last_true(min(len(a), len(b)) // digits, lambda k: a[(k - 1) * digits : k * digits] == b[(k - 1) * digits : k * digits])
         agreed += int(sampled_lengths()[count - 1]) if count else 0
-    return min(agreed, shorter, longer - 1) / longer
+    return min(max(agreed, shared_spans(spans, other_spans) * longer), shorter, longer - 1) / longer
 
 
 @F.pandas_udf(T.StringType())
@@ -129,7 +149,7 @@ def with_next_document(docs: DataFrame) -> DataFrame:
     Ids are cut into ranges that are sorted apart. The first document of a range also
     stands at the end of the one before, so that no range looks into another. Null
     texts count as empty. Documents without an id come first; repeated ids are
-    ordered by fingerprint.
+    ordered by text.
     """
     spark = docs.sparkSession
     ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -144,8 +164,9 @@ def with_next_document(docs: DataFrame) -> DataFrame:
         return pd.Series([[k, (k - 1) % len(first)] if begins else [k] for k, begins in zip(own.tolist(), first[own] == places)], dtype=object)
 
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", text.alias("text"), fingerprint("text").alias("fingerprint"), place.alias("place"))
+    rows = docs.select("doc_id", text.alias("text"), place.alias("place"))
     rows = rows.select("*", F.posexplode(in_ranges("place")).alias("repeated", "range"))
-    order = Window.partitionBy("range").orderBy("repeated", "place", "fingerprint")
-    following = [F.lead(name).over(order).alias(f"next_{name}") for name in ("text", "fingerprint")]
-    return rows.select("*", *following).where("repeated = 0").select("doc_id", "text", "fingerprint", "next_text", "next_fingerprint")
+    order = Window.partitionBy("range").orderBy("repeated", "place", "text")
+    rows = rows.withColumn("next_text", F.lead("text").over(order)).where("repeated = 0")
+    # Fingerprints are made after the texts have moved; moved along, they would add a third to the data.
+    return rows.select("doc_id", "text", fingerprint("text").alias("fingerprint"), "next_text", fingerprint("next_text").alias("next_fingerprint"))
