@@ -66,22 +66,38 @@ def test_quality_keeps_prose_and_rejects_symbols_tables_and_shouting(documents):
 def test_licenses_match_brute_force(documents):
     def pairs(text):
         words = "".join(c.lower() if c.isalnum() else " " for c in text).split()
-        return set(zip(words, words[1:]))
+        return list(zip(words, words[1:]))
+
+    def dice(a, b):
+        return 2 * len({*a} & {*b}) / (len({*a}) + len({*b}))
 
     notice = dict((n, t) for n, t in licenses.TEMPLATES if n == "GPL-3.0")["GPL-3.0"]
     texts = [*ODD_TEXTS, "Intro.\nreleased under the MIT license\nmore", notice, "\n".join(notice.split(". ")), notice.replace("program", "tool"), "the license of the river"]
     found = {(r.doc_id, r.license): r.dice for r in licenses.scan_licenses(documents([*enumerate(texts), (11, texts[11])])).collect()}
     want = defaultdict(float)
+    templates = [(name, pairs(template)) for name, template in licenses.TEMPLATES]
     for i, text in enumerate(texts):
-        for part in {*(text or "").split("\n"), text or ""}:
-            for name, template in licenses.TEMPLATES:
-                a, b = pairs(part), pairs(template)
-                dice = 2 * len(a & b) / (len(a) + len(b))
-                if dice >= licenses.MIN_DICE:
-                    want[i, name] = max(want[i, name], dice)
+        whole = pairs(text or "")
+        places = [[(name, dice(pairs(part), t)) for name, t in templates] for part in {*(text or "").split("\n"), text or ""}]
+        places += [[(name, dice(whole[at : at + len(t)], t)) for name, t in templates if pair in t] for at, pair in enumerate(whole)]
+        for scores in places:
+            for name, score in scores:
+                if score >= licenses.MIN_DICE:
+                    want[i, name] = max(want[i, name], score)
     assert found == pytest.approx(dict(want)) and len(found) >= 4
 
 
+def test_licenses_within_lines(documents):
+    texts = {
+        "Copyright 2024 Acme Inc. All rights reserved.": {"all-rights-reserved"},
+        f"{prose(1, 200)} Released under the MIT License. {prose(2, 200)}": {"MIT"},
+    }
+    found = defaultdict(set)
+    for row in licenses.scan_licenses(documents(list(enumerate(texts)))).collect():
+        found[row.doc_id].add(row.license)
+    assert dict(found) == dict(enumerate(texts.values()))
+
+
 def test_urls_follow_rules_then_the_classifier(spark):
     urls = {
         "http://A.NET/x": ("a.net", "/x", "net/", "block"),

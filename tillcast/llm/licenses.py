@@ -2,9 +2,10 @@
 
 Texts and templates are normalised (lower case, letters and digits only) and compared
 as sets of word bigrams by the Dice coefficient, 2 * shared / (own + template's).
-Lines, paragraphs and whole documents are compared, so a notice is found alone, within a
-longer text, and wrapped over several lines. A template is a candidate only for texts
-whose size lets the coefficient reach the limit.
+Lines, paragraphs and whole documents are compared, and stretches of each template's length
+that begin with one of its bigrams, so a notice is found alone, within a longer line or
+text, and wrapped over several lines. A template is a candidate only for texts whose size
+lets the coefficient reach the limit.
 """
 
 from __future__ import annotations
@@ -55,11 +56,27 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def word_pairs(text: Column) -> Column:
+    """Hashes of all pairs of neighbouring words of a normalised text, in order."""
+    words = F.filter(F.split(text, r"[ \n]+"), lambda word: word != "")
+    return once(words, lambda w: F.zip_with(F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), F.slice(w, 2, F.size(w)), lambda a, b: F.xxhash64(a, b)))
+
+
 def bigrams(text: Column) -> Column:
     """Hashes of the different pairs of neighbouring words of a normalised text."""
-    words = F.filter(F.split(text, r"[ \n]+"), lambda word: word != "")
-    pairs = once(words, lambda w: F.zip_with(F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), F.slice(w, 2, F.size(w)), lambda a, b: F.xxhash64(a, b)))
-    return F.array_distinct(pairs)
+    return F.array_distinct(word_pairs(text))
+
+
+def stretches(pairs: Column, known: list[int], longest: int) -> Column:
+    """Where a known pair stands, with the pairs from there on, ``longest`` at most."""
+
+    def of(all_pairs: Column) -> Column:
+        places = F.filter(F.transform(all_pairs, lambda pair, at: F.when(pair.isin(known), at)), lambda at: at.isNotNull())
+        last = F.size(all_pairs) - 1
+        following = lambda at: F.transform(F.sequence(at, F.least(at + longest - 1, last)), lambda k: F.get(all_pairs, k))
+        return F.transform(places, lambda at: F.struct(at.alias("place"), following(at).alias("pairs")))
+
+    return once(pairs, of)
 
 
 def segments(text: Column) -> Column:
@@ -76,8 +93,10 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     """
     rows = [F.struct(F.lit(i).alias("template"), F.lit(name).alias("license"), F.lit(notice).alias("notice")) for i, (name, notice) in enumerate(templates)]
     listed = docs.sparkSession.range(1).select(F.inline(F.array(*rows)))
-    listed = listed.withColumn("bigrams", bigrams(normalised(F.col("notice")))).withColumn("size", F.size("bigrams"))
-    sizes = [row["size"] for row in listed.select("size").collect()]
+    listed = listed.withColumn("all_pairs", word_pairs(normalised(F.col("notice")))).withColumn("bigrams", F.array_distinct("all_pairs"))
+    listed = listed.select("*", F.size("bigrams").alias("size"), F.size("all_pairs").alias("length"))
+    notices = listed.select("size", "length", "bigrams").collect()
+    sizes = [row["size"] for row in notices]
     # Shared bigrams are at most the smaller set, so the sizes' ratio is bounded.
     ratio = min_dice / (2 - min_dice)
     wanted = listed.select("template", "license", "size", F.explode("bigrams").alias("bigram"))
@@ -94,4 +113,14 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     shared = found.join(F.broadcast(wanted), "bigram").where(candidate)
     dice = 2 * F.count_distinct("bigram") / (F.col("own") + F.col("size"))
     matches = shared.groupBy("doc_id", "text_hash", "segment", "own", "template", "license", "size").agg(dice.alias("dice"))
+    matches = matches.select("doc_id", "text_hash", (-1 - F.col("segment")).alias("place"), "license", "dice")
+
+    known = sorted({pair for row in notices for pair in row["bigrams"]})
+    within = stretches(word_pairs(normalised(F.col("text"))), known, max(row["length"] for row in notices))
+    begun = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.inline(within)).withColumn("bigram", F.get("pairs", F.lit(0)))
+    compared = begun.join(F.broadcast(listed.select("license", "bigrams", "size", "length", F.explode("bigrams").alias("bigram"))), "bigram")
+    compared = compared.withColumn("own", F.array_distinct(F.slice("pairs", F.lit(1), F.col("length"))))
+    dice = 2 * F.size(F.array_intersect("own", "bigrams")) / (F.size("own") + F.col("size"))
+    matches = matches.unionByName(compared.select("doc_id", "text_hash", "place", "license", dice.alias("dice")))
+
     return matches.where(F.col("dice") >= min_dice).groupBy("doc_id", "license").agg(F.max("dice").alias("dice"))
