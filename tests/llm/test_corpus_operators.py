@@ -81,16 +81,22 @@ def test_licenses_match_brute_force(documents):
         places = [[(name, dice(pairs(part), t)) for name, t in templates] for part in {*(text or "").split("\n"), text or ""}]
         places += [[(name, dice(whole[at : at + len(t)], t)) for name, t in templates if pair in t] for at, pair in enumerate(whole)]
         for scores in places:
+            best = max((score for _, score in scores), default=0)
             for name, score in scores:
-                if score >= licenses.MIN_DICE:
+                if score == best >= licenses.MIN_DICE:
                     want[i, name] = max(want[i, name], score)
     assert found == pytest.approx(dict(want)) and len(found) >= 4
 
 
-def test_licenses_within_lines(documents):
+def test_licenses_within_lines_and_of_related_notices(documents):
+    gpl = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."
     texts = {
         "Copyright 2024 Acme Inc. All rights reserved.": {"all-rights-reserved"},
         f"{prose(1, 200)} Released under the MIT License. {prose(2, 200)}": {"MIT"},
+        f"above\n{gpl[:90]}\n{gpl[90:]}\nbelow": {"GPL-2.0"},
+        "This work is licensed under the GNU General Public License, version 2.": {"GPL-2.0"},
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": {"CC-BY-SA-4.0"},
+        "See: this work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License. Thanks.": {"CC-BY-NC-4.0"},
     }
     found = defaultdict(set)
     for row in licenses.scan_licenses(documents(list(enumerate(texts)))).collect():

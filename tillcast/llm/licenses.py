@@ -5,19 +5,31 @@ as sets of word bigrams by the Dice coefficient, 2 * shared / (own + template's)
 Lines, paragraphs and whole documents are compared, and stretches of each template's length
 that begin with one of its bigrams, so a notice is found alone, within a longer line or
 text, and wrapped over several lines. A template is a candidate only for texts whose size
-lets the coefficient reach the limit.
+lets the coefficient reach the limit. Notices of related licences differ in a few words, so
+only the licence that fits a place best counts there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MIN_DICE = 0.8
 
-# Licence notices as their licences propose them, and their usual one-line forms.
+GNU_LICENSES = (
+    ("GPL-1.0", "General", "1"), ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("AGPL-3.0", "Affero General", "3"),
+    ("LGPL-2.0", "Library General", "2"), ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"),
+)
+CC_LICENSES = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+CC_VERSIONS = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic"}
+
+# Licence notices as their licences propose them, and their usual one-line forms. A notice
+# that two licences share stands under both.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
@@ -31,17 +43,19 @@ TEMPLATES = (
      documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
      rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
      persons to whom the Software is furnished to do so, subject to the following conditions:"""),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
-     Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any
-     later version."""),
-    ("BSD-3-Clause", """Redistribution and use in source and binary forms, with or without modification, are permitted provided
-     that the following conditions are met:"""),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("MIT-0", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+     documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+     rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+     persons to whom the Software is furnished to do so."""),
+    *((name, f"This work is licensed under the GNU {kind} Public License, version {version}.") for name, kind, version in GNU_LICENSES),
+    *((name, f"""This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}
+     Public License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any
+     later version.""") for name, kind, version in GNU_LICENSES),
+    *((name, """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+     that the following conditions are met:""") for name in ("BSD-2-Clause", "BSD-3-Clause")),
+    *((f"CC-{short}-{version}", f"Licensed under CC {short} {version}.") for short in CC_LICENSES for version in CC_VERSIONS),
+    *((f"CC-{short}-{version}", f"This work is licensed under a Creative Commons {long} {version} {region} License.")
+      for short, long in CC_LICENSES.items() for version, region in CC_VERSIONS.items()),
     ("all-rights-reserved", "All rights reserved."),
 )
 
@@ -87,6 +101,8 @@ def segments(text: Column) -> Column:
 def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, min_dice: float = MIN_DICE) -> DataFrame:
     """One row for each document and licence found in it: doc_id, license, dice (the best match).
 
+    Licences that fit a place equally well are all returned.
+
     Texts of fewer than two words match nothing; null and empty texts neither.
     Repeated rows count once. Templates are a list kept by hand, so their bigrams are
     broadcast. Other columns are ignored.
@@ -123,4 +139,6 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     dice = 2 * F.size(F.array_intersect("own", "bigrams")) / (F.size("own") + F.col("size"))
     matches = matches.unionByName(compared.select("doc_id", "text_hash", "place", "license", dice.alias("dice")))
 
-    return matches.where(F.col("dice") >= min_dice).groupBy("doc_id", "license").agg(F.max("dice").alias("dice"))
+    best = F.max("dice").over(Window.partitionBy("doc_id", "text_hash", "place"))
+    matches = matches.where(F.col("dice") >= min_dice).withColumn("best", best).where("dice = best")
+    return matches.groupBy("doc_id", "license").agg(F.max("dice").alias("dice"))
