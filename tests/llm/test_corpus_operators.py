@@ -282,3 +282,10 @@ def test_word_scores_sum_all_segmentations(documents):
                 total += sums[start] * (scorer.probabilities[piece, 0] if known else language_id.UNKNOWN * (end - start == 1))
             sums.append(total)
         assert scorer.score_words([word, "other"])[0, 0] == pytest.approx(math.log(sums[-1]))
+
+
+def test_copies_of_a_text_teach_a_language_once(documents):
+    rows = [(i, prose(i, 12), "en", "s") for i in range(20)]
+    copies = [(100 + i, rows[0][1], "en", "s") for i in range(300)]
+    once, often = (language_id.fit_languages(documents(x), language_id.read_vocabulary(), 20) for x in (rows, rows + copies))
+    assert once == often

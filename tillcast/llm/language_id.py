@@ -168,15 +168,16 @@ def load(model: LanguageModel) -> Scorer:
 def fit_languages(docs: DataFrame, vocabulary: bytes, docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel:
     """Learn from the documents with a text and a lang.
 
-    Piece probabilities come from about ``docs_per_language`` documents of each
-    language, chosen by a hash of their text; the shares from all. The driver gets one
+    Piece probabilities come from about ``docs_per_language`` different texts of each
+    language, chosen by their hash, copies counted once; the shares from all. The driver gets one
     count for each piece and language at most.
     """
     labelled = docs.where("text is not null and lang is not null").select("text", "lang")
-    counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"), F.count_distinct(F.xxhash64("text")).alias("texts")).collect()
+    counts = {row["lang"]: row["n"] for row in sizes}
     if not counts:
         return LanguageModel((), (), b"", vocabulary)
-    parts = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, docs_per_language / n))])
+    parts = F.create_map(*[F.lit(x) for row in sizes for x in (row["lang"], min(1.0, docs_per_language / row["texts"]))])
     unit = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(2.0**53)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -186,7 +187,9 @@ def fit_languages(docs: DataFrame, vocabulary: bytes, docs_per_language: int = D
                 found = Counter(piece for text in texts for piece in pieces.encode(text))
                 yield pd.DataFrame({"lang": lang, "piece": list(found), "n": list(found.values())})
 
-    found = labelled.where(unit < parts[F.col("lang")]).mapInPandas(count, "lang string, piece long, n long")
+    # All copies of a text are drawn or none, so they can be dropped after drawing.
+    drawn = labelled.where(unit < parts[F.col("lang")]).distinct()
+    found = drawn.mapInPandas(count, "lang string, piece long, n long")
     table = found.groupBy("lang", "piece").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counts)
     pieces = np.full((load_vocabulary(vocabulary).vocab_size(), len(languages)), SMOOTHING)
