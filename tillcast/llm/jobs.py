@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import bpe, fingerprints, language_id, licenses, line_dedup, mixing, quality, simhash, token_lengths, url_filter
+from tillcast.llm import bpe, fingerprints, language_id, licenses, line_dedup, mixing, packing, quality, simhash, token_ids, token_lengths, url_filter
+from tillcast.session import written
 from tillcast.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -35,8 +36,12 @@ def judge_page_urls(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mix_document_sources(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A training mix: documents repeated so that small sources count for more, in random order."""
-    return mixing.mix_sources(documents(spark, base_dir)).select("doc.*", "copy")
+    """A training mix: documents repeated so that small sources count for more, in random order.
+
+    ``copy`` counts a document's copies from 1; it takes the place of a column of that name.
+    """
+    docs = documents(spark, base_dir)
+    return mixing.mix_sources(docs.select([name for name in docs.columns if name.lower() != "copy"])).select("doc.*", "copy")
 
 
 def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,3 +105,17 @@ def identify_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     model = language_id.fit_languages(docs.where(~held_out), language_id.read_vocabulary())
     found = docs.select("doc_id", held_out.alias("held_out"), language_id.language("text", model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 1,024, with a digest of each piece."""
+    pieces = written(packing.token_pieces(documents(spark, base_dir), token_ids.read_vocabulary()), "packing")
+    return packing.pack(pieces, "length").select(
+        "piece.doc_id",
+        (F.col("piece.start") + F.col("cut")).alias("start"),
+        "length",
+        packing.part_checksum(F.col("piece.checksums"), F.col("cut"), F.col("length")).alias("ids_crc32"),
+        "piece.doc_tokens",
+        "sequence_id",
+        "offset",
+    )

@@ -107,7 +107,7 @@ class Scorer:
             cuts = np.searchsorted(start, np.arange(len(codes) + 1))
             pieces.append((word, piece, cuts))
         result = np.zeros((len(words), self.probabilities.shape[1]))
-        scale = np.zeros(len(words))
+        scale = np.zeros_like(result)  # of each word in each language, so that none underflows beside a better one
         recent = [np.ones_like(result)]  # sums up to the last positions, latest first
         for end in range(1, len(codes) + 1):
             total = np.zeros_like(result)
@@ -116,12 +116,11 @@ class Scorer:
                 rows = word[part]
                 total[rows] += before[rows] * self.probabilities[piece[part]]
             finished = lengths == end
-            result[finished] = np.log(total[finished]) + scale[finished, None]
+            result[finished] = np.log(total[finished]) + scale[finished]
             recent = [total, *recent][: self.longest]
             if end % 8 == 0:  # long words would underflow
-                largest = total.max(axis=1)
-                largest[largest == 0] = 1  # of words that have ended
-                recent = [x / largest[:, None] for x in recent]
+                largest = np.where(total > 0, total, 1)  # nothing is left of words that have ended
+                recent = [x / largest for x in recent]
                 scale += np.log(largest)
         return result
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
 
-from tillcast.session import checkpoint_root, run_dir
+from tillcast.session import checkpoint_root
 
 BATCHES = 4
 RUNS_PER_LEVEL = 3
@@ -75,8 +75,13 @@ class LineRuns:
     levels: list[list[str]] = field(default_factory=list)
 
     def counts(self, names: list[str]) -> DataFrame:
-        tables = [self.spark.table(name) for name in names]
-        return reduce(DataFrame.union, tables).groupBy("line").agg(F.sum("docs").alias("docs"))
+        """The runs merged: each hash once, with its documents in all of them."""
+
+        def merge(one: DataFrame, other: DataFrame) -> DataFrame:
+            both = F.coalesce(one["docs"], F.lit(0)) + F.coalesce(other["docs"], F.lit(0))
+            return one.join(other, "line", "full").select("line", both.alias("docs"))
+
+        return reduce(merge, [self.spark.table(name) for name in names])
 
     def frequent(self) -> DataFrame:
         """Hashes that at least ``min_docs`` documents have."""
@@ -98,7 +103,6 @@ class LineRuns:
             run.repartition(self.buckets, "line")
             .write.bucketBy(self.buckets, "line")
             .sortBy("line")
-            .option("path", run_dir(self.spark, "line_runs"))
             .saveAsTable(name)
         )
         while len(self.levels) <= level:
@@ -110,7 +114,7 @@ class LineRuns:
             self.spark.sql(f"DROP TABLE {name}")
 
     def close(self) -> None:
-        """Forget the runs' tables."""
+        """Drop the runs' tables with their files."""
         self._drop([name for level in self.levels for name in level])
 
 
@@ -123,14 +127,16 @@ def _marked(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
     batch = F.pmod(F.xxhash64("text", "doc_id"), F.lit(BATCHES)).alias("batch")
     lines = docs.select(*row, batch, line_hashes("text", min_chars).alias("lines")).checkpoint()
     runs = LineRuns(spark, min_docs, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    for number in range(BATCHES):
-        each = lines.where(F.col("batch") == number).select(F.explode(F.array_distinct("lines")).alias("line"))
-        runs.add(each.where("line is not null").groupBy("line").agg(F.count("*").alias("docs")))
-    # Written first, so that the join has an exchange of its own on either side and can split a line that is everywhere.
-    frequent = runs.frequent().checkpoint()
+    try:
+        for number in range(BATCHES):
+            each = lines.where(F.col("batch") == number).select(F.explode(F.array_distinct("lines")).alias("line"))
+            runs.add(each.where("line is not null").groupBy("line").agg(F.count("*").alias("docs")))
+        # Written first, so that the join has an exchange of its own on either side and can split a line that is everywhere.
+        frequent = runs.frequent().checkpoint()
+    finally:
+        runs.close()
     found = lines.select("id_hash", "text_hash", F.posexplode("lines").alias("position", "line")).join(frequent, "line")
     dropped = found.groupBy("id_hash", "text_hash").agg(F.collect_set("position").alias("dropped")).checkpoint()
-    runs.close()
     return docs.select(F.struct(*docs.columns).alias("doc"), *row).join(dropped, ["id_hash", "text_hash"], "left")
 
 
