@@ -7,7 +7,7 @@ then run windows, so their single-partition windows see one row per date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import calendar_columns
@@ -124,7 +124,16 @@ def rolling_mean_7_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
     return feat.add_rolling_mean(daily, keys=BY_STORE.keys)
 
 
-def series_eligibility_frame(daily: DataFrame, keys: tuple[str, ...], min_days: int = 66, holdout: int = 30) -> DataFrame:
+MIN_DAYS = 66
+
+
+def fit_status(min_days: int = MIN_DAYS) -> Column:
+    """Whether a series of first_date, last_date and days can take a seasonal fit: ok, too_short or irregular."""
+    missing = F.datediff("last_date", "first_date") + 1 - F.col("days")
+    return F.when(F.col("days") < min_days, "too_short").when(missing > 0, "irregular").otherwise("ok")
+
+
+def series_eligibility_frame(daily: DataFrame, keys: tuple[str, ...], min_days: int = MIN_DAYS, holdout: int = 30) -> DataFrame:
     """Span, gaps and a fit status per series of a daily table."""
     g = daily.groupBy(*keys).agg(
         F.min(DATE).alias("first_date"),
@@ -139,7 +148,7 @@ def series_eligibility_frame(daily: DataFrame, keys: tuple[str, ...], min_days:
         "days",
         missing.alias("missing_days"),
         F.greatest(F.col("days") - holdout, F.lit(0)).cast("bigint").alias("train_days"),
-        F.when(F.col("days") < min_days, "too_short").when(missing > 0, "irregular").otherwise("ok").alias("status"),
+        fit_status(min_days).alias("status"),
     )
 
 
