@@ -42,6 +42,13 @@ def parse_iso_date(col: Column) -> Column:
     return F.when(col.rlike(ISO_DATE_PATTERN), F.try_to_date(col, "yyyy-MM-dd"))
 
 
+def parse_date(col: Column, fmt: str = "yyyy-MM-dd") -> Column:
+    """The date of a text in just that format; null for null, and an error that names the text for any other."""
+    found = F.try_to_date(col, fmt)
+    exact = F.date_format(found, fmt) == col
+    return F.when(exact, found).when(col.isNotNull(), F.raise_error(F.concat(F.lit(f"not a date in the format {fmt}: "), col)))
+
+
 def round_half_even(col: Column | str) -> Column:
     """Nearest whole number with halves to even (2.5 -> 2, 3.5 -> 4), as bigint."""
     return F.bround(col, 0).cast("bigint")

@@ -11,8 +11,8 @@ COVERAGE = 0.9
 ACCURACY = 10_000  # of the sketch that finds the quantiles
 
 
-def with_intervals(calibration: DataFrame, forecasts: DataFrame, keys: Sequence[str], actual: str = "actual", forecast: str = "forecast") -> DataFrame:
-    """``forecasts`` with lower and upper, which should hold the actual value with the probability COVERAGE.
+def with_intervals(calibration: DataFrame, forecasts: DataFrame, keys: Sequence[str], coverage: float = COVERAGE, actual: str = "actual", forecast: str = "forecast") -> DataFrame:
+    """``forecasts`` with lower and upper, which should hold the actual value with the probability ``coverage``.
 
     Split conformal prediction: errors on the ``calibration`` rows, measured in their series' mean
     absolute error, are pooled over all series, and their outer quantiles scaled back. So each
@@ -21,7 +21,7 @@ def with_intervals(calibration: DataFrame, forecasts: DataFrame, keys: Sequence[
     """
     error = F.col(actual) - F.col(forecast)
     scales = calibration.groupBy(*keys).agg(F.avg(F.abs(error)).alias("_scale"))
-    tail = (1 - COVERAGE) / 2
+    tail = (1 - coverage) / 2
     scaled = F.try_divide(error, F.col("_scale"))
     outer = calibration.join(scales, list(keys)).agg(F.percentile_approx(scaled, [tail, 1 - tail], ACCURACY).alias("_outer"))
     ranged = forecasts.join(scales, list(keys)).join(F.broadcast(outer))  # one row

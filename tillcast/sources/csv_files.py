@@ -12,13 +12,14 @@ from tillcast.functions.inference import inferred_type
 from tillcast.sources.csv_text import MISSING_TOKENS
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = False) -> DataFrame:
     """Read a headed CSV; doubled quotes inside quotes are one quote and the
     missing-value tokens read as null. With a schema, columns are cast to it
     (unparsable text becomes null); without one each column gets the first of
     bigint, double and date that all its values fit, or stays text, at the cost of
-    one more pass over the file."""
-    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", False).csv(path)
+    one more pass over the file. Quoted fields may hold line breaks only if
+    ``line_breaks`` is set; each file is then read by one task."""
+    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", line_breaks).csv(path)
     cleaned = raw.select(
         *[F.when(F.col(f"`{c}`").isin(*MISSING_TOKENS) | (F.col(f"`{c}`") == ""), None).otherwise(F.col(f"`{c}`")).alias(c) for c in raw.columns]
     )
@@ -59,6 +60,12 @@ def order_by_cols(df: DataFrame, header: Sequence[str], order_by: Sequence[str])
     return [F.col(f"`{mapping[c]}`") for c in order_by]
 
 
+def write_csv_files(df: DataFrame, path: str) -> None:
+    """Write ``df`` as headed CSV files, one for each partition: null as an empty field, all other text so that it reads back exactly."""
+    options = {"header": True, "escape": '"', "nullValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.options(**options).csv(path)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a written text file with 1-based line numbers, in file order."""
     text = spark.read.text(path).select(F.monotonically_increasing_id().alias("_i"), F.col("value").alias("line"))

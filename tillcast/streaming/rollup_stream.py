@@ -1,10 +1,10 @@
 """Per-store daily totals and means kept current while sales rows stream in.
 
 Each micro-batch is reduced to sums and counts per store and day, written under its
-batch id. The days that it touches are then summed again over all batches and
-replace their old rows in a Parquet daily table partitioned by month; only changed
-months are rewritten. A row counts however late it comes. A batch replayed after a
-restart replaces its own sums, so nothing is counted twice.
+batch id and month. The months that it touches are then built again from the sums of
+all batches, and replace their partitions of a Parquet daily table. A row counts however
+late it comes. A batch replayed after a restart replaces its own sums, so nothing is
+counted twice, and what a crash left of a month is built anew.
 """
 
 from __future__ import annotations
@@ -18,47 +18,16 @@ from tillcast.operators.rollup import sum_or_zero
 from tillcast.sources.tables import nan_as_null, read_written
 from tillcast.spec import DATE, MEAN_COLUMNS, STORE, TARGET
 
-DAILY_COLUMNS = (STORE, DATE, TARGET, "rows", *MEAN_COLUMNS)
 MONTH = "sale_month"
 
 
-DAILY_SCHEMA = (
+SUMS_SCHEMA = (
     f"{STORE} bigint, {DATE} date, {TARGET} bigint, rows bigint, "
-    + ", ".join(f"{c} double" for c in MEAN_COLUMNS)
-    + f", {MONTH} date"
+    + ", ".join(f"{c}_sum double, {c}_count bigint" for c in MEAN_COLUMNS)
+    + f", batch_id bigint, {MONTH} date"
 )
 
 
-def upsert_days(spark: SparkSession, changed: DataFrame, table_path: str) -> None:
-    """Replace the rows of ``changed`` (keyed by store and date) in the daily table."""
-    changed = changed.select(*DAILY_COLUMNS).persist()
-    try:
-        months = [r[0] for r in changed.select(F.trunc(DATE, "MM")).distinct().collect()]
-        if not months:
-            return
-        existing = read_written(spark, table_path, DAILY_SCHEMA)
-        merged = changed
-        if existing is not None:
-            kept = (
-                existing.where(F.col(MONTH).isin(months))
-                .select(*DAILY_COLUMNS)
-                .join(changed.select(STORE, DATE), [STORE, DATE], "left_anti")
-            )
-            merged = kept.unionByName(changed)
-        staging = f"{table_path.rstrip('/')}_staging"
-        merged.withColumn(MONTH, F.trunc(DATE, "MM")).write.mode("overwrite").parquet(staging)
-        (
-            spark.read.parquet(staging)
-            .repartition(MONTH)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(MONTH)
-            .parquet(table_path)
-        )
-    finally:
-        changed.unpersist()
-
-
 def daily_sums(rows: DataFrame) -> DataFrame:
     """Units, rows, and each measure's sum and count, per store and day."""
     measures = [f(c).alias(f"{c}_{name}") for c in MEAN_COLUMNS for name, f in (("sum", _sum), ("count", F.count))]
@@ -71,14 +40,25 @@ def _sum(column: str) -> Column:
 
 
 def update_days(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str) -> None:
-    """Record a batch's sums and rebuild the days that it touches from the sums of all batches."""
+    """Record a batch's sums and build the months that it touches from the sums of all batches, reading only these months."""
     sums_path = f"{table_path.rstrip('/')}_sums"
-    daily_sums(batch).write.mode("overwrite").parquet(f"{sums_path}/batch_id={batch_id}")
-    sums = spark.read.parquet(sums_path)
-    changed = sums.where(F.col("batch_id") == batch_id).select(STORE, DATE)
-    means = [F.try_divide(F.sum(f"{c}_sum"), F.sum(f"{c}_count")).alias(c) for c in MEAN_COLUMNS]
-    totals = [F.sum(c).alias(c) for c in (TARGET, "rows")]
-    upsert_days(spark, sums.join(changed, [STORE, DATE], "left_semi").groupBy(STORE, DATE).agg(*totals, *means), table_path)
+    own = daily_sums(batch).withColumn(MONTH, F.trunc(DATE, "MM"))
+    own.write.mode("overwrite").partitionBy(MONTH).parquet(f"{sums_path}/batch_id={batch_id}")
+    sums = read_written(spark, sums_path, SUMS_SCHEMA)
+    months = [row[0] for row in sums.where(F.col("batch_id") == batch_id).select(MONTH).distinct().collect()]
+    if months:
+        totals = [F.sum(c).alias(c) for c in (TARGET, "rows")]
+        means = [F.try_divide(F.sum(f"{c}_sum"), F.sum(f"{c}_count")).alias(c) for c in MEAN_COLUMNS]
+        (
+            sums.where(F.col(MONTH).isin(months))
+            .groupBy(MONTH, STORE, DATE)
+            .agg(*totals, *means)
+            .repartition(MONTH)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(MONTH)
+            .parquet(table_path)
+        )
 
 
 def start_daily_rollup_stream(

@@ -2,8 +2,8 @@
 
 Each micro-batch drops its repeated deliveries and the requests that earlier
 batches have answered, however long ago, then scores the rest into a folder named
-by the batch id. A copy carries its original's ``received_at``, so only answers to
-requests of the same times are searched. A batch replayed after a restart leaves
+by the batch id and the requests' dates. A copy carries its original's ``received_at``,
+so only the answers to requests of the same dates are opened. A batch replayed after a restart leaves
 its own folder out of that search and rewrites the same rows.
 """
 
@@ -20,22 +20,23 @@ from tillcast.operators.requests import validate_requests
 from tillcast.operators.scoring import score_validated
 from tillcast.sources.tables import read_written
 
-ANSWERS = "request_id bigint, forecast_units bigint, error string, received_at timestamp_ntz, batch_id bigint"
+ANSWERS = "request_id bigint, forecast_units bigint, error string, received_at timestamp_ntz, batch_id bigint, received_on date"
 
 
 def score_batch(batch: DataFrame, batch_id: int, model: PipelineModel, sink_path: str) -> None:
     """Answer the batch's requests that no other batch has answered."""
     batch = batch.persist()
     try:
-        first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
+        dates = [row[0] for row in batch.select(F.to_date("received_at")).distinct().collect()]
         answered = read_written(batch.sparkSession, sink_path, ANSWERS)
         new = batch
-        if answered is not None and first is not None:
-            others = answered.where((F.col("batch_id") != batch_id) & F.col("received_at").between(first, last))
+        if answered is not None and dates:
+            others = answered.where((F.col("batch_id") != batch_id) & F.col("received_on").isin(dates))
             new = batch.join(others.select("request_id"), "request_id", "left_anti")
         times = new.groupBy("request_id").agg(F.min("received_at").alias("received_at"))
         scores = score_validated(model, validate_requests(new.select(batch.columns)))
-        scores.join(times, "request_id").write.mode("overwrite").parquet(f"{sink_path}/batch_id={batch_id}")
+        dated = scores.join(times, "request_id").withColumn("received_on", F.to_date("received_at"))
+        dated.repartition("received_on").write.mode("overwrite").partitionBy("received_on").parquet(f"{sink_path}/batch_id={batch_id}")
     finally:
         batch.unpersist()
 
