@@ -96,6 +96,12 @@ def test_licenses_within_lines_and_of_related_notices(documents):
         f"above\n{gpl[:90]}\n{gpl[90:]}\nbelow": {"GPL-2.0"},
         "This work is licensed under the GNU General Public License, version 2.": {"GPL-2.0"},
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": {"CC-BY-SA-4.0"},
+        f"{prose(3, 50)}\nThis Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.": {"MPL-2.0"},
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.": {"ISC"},
+        "// This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/": {"EPL-2.0"},
+        f"{prose(4, 20)} This is free and unencumbered software released into the public domain. {prose(5, 20)}": {"Unlicense"},
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:": {"Zlib"},
+        "To the extent possible under law, the authors have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide.": {"CC0-1.0"},
         "See: this work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License. Thanks.": {"CC-BY-NC-4.0"},
     }
     found = defaultdict(set)
@@ -124,6 +130,18 @@ def test_urls_follow_rules_then_the_classifier(spark):
         assert want[3] in (row.verdict, None)
 
 
+def test_urls_outside_the_training_list(spark):
+    # Invented addresses that had no part in the choice of the training addresses.
+    ordinary = """library.example/books/12 www.piano-lessons.example/en/3 m.train-times.example/de/77 mountain-huts.example/fr/5 chemistry.example/notes
+        blog.sailing.example/en/210 pottery.example/es/9 town-council.example/minutes birdwatching.example/en/55 www.bicycle-repair.example/how-to""".split()
+    unwanted = """super-casino.example/en/12 www.poker-night-bets.example/play free-casino-spins.example/de/4 adult-web-cams.example/live
+        viagra-online.example/en/3 m.betting-win.example/odds spam-seo-links.example/1 xxx-porn.example/fr/8 fast-payday-loans.example/en/2""".split()
+    pages = spark.createDataFrame([(i, f"http://{url}") for i, url in enumerate(ordinary + unwanted)], "page_id long, url string")
+    verdicts = [row.verdict for row in sorted(url_filter.judge_urls(pages).collect())]
+    wrong = sum(v != url_filter.ALLOW for v in verdicts[: len(ordinary)]) + sum(v != url_filter.BLOCK for v in verdicts[len(ordinary) :])
+    assert wrong <= 1
+
+
 def test_mixing_reaches_target_shares_and_repeats_itself(documents):
     rows = [(i, "x" * 50, "en", "large") for i in range(3000)] + [(i, "x" * 50, "en", "small") for i in range(3000, 3300)] + [(9000, None, None, None)]
     docs = documents(rows, extra="copy")

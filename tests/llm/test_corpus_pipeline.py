@@ -15,7 +15,7 @@ ONE_ROW_EACH = [
     jobs.fingerprint_edits,
     jobs.identify_languages,
 ]
-OTHERS = [jobs.find_licenses, jobs.mix_document_sources, jobs.count_tokens_by_context]
+OTHERS = [jobs.find_licenses, jobs.pack_documents, jobs.mix_document_sources, jobs.count_tokens_by_context]
 
 
 @pytest.mark.parametrize("job", ONE_ROW_EACH)
@@ -41,3 +41,22 @@ def test_stages_hand_on_documents(spark, odd_dir):
 def test_pipeline_encodes_what_it_keeps(spark, odd_dir):
     found = corpus_pipeline.run(spark, odd_dir)
     assert 0 < found.count() and found.where("n_tokens > 0").count() > 0
+
+
+def test_pipeline_goes_on_after_its_last_finished_stage(spark, odd_dir, tmp_path, monkeypatch):
+    ran = []
+
+    def stage(name, breaks=False):
+        def run(spark, docs, base_dir):
+            ran.append(name)
+            if breaks and ran.count(name) == 1:
+                raise RuntimeError("made-up failure")
+            return docs.limit(5)
+
+        return name, run
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second", breaks=True), stage("third")])
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, odd_dir, str(tmp_path))
+    assert corpus_pipeline.run(spark, odd_dir, str(tmp_path)).count() == 5
+    assert ran == ["first", "second", "second", "third"]

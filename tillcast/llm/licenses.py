@@ -56,6 +56,20 @@ TEMPLATES = (
     *((f"CC-{short}-{version}", f"Licensed under CC {short} {version}.") for short in CC_LICENSES for version in CC_VERSIONS),
     *((f"CC-{short}-{version}", f"This work is licensed under a Creative Commons {long} {version} {region} License.")
       for short, long in CC_LICENSES.items() for version, region in CC_VERSIONS.items()),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", """To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights
+     to this software to the public domain worldwide."""),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+     distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
+    ("EPL-2.0", """This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0
+     which is available at http://www.eclipse.org/legal/epl-2.0/"""),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+     granted, provided that the above copyright notice and this permission notice appear in all copies."""),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Zlib", """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held
+     liable for any damages arising from the use of this software."""),
+    ("Zlib", """Permission is granted to anyone to use this software for any purpose, including commercial applications, and to
+     alter it and redistribute it freely, subject to the following restrictions:"""),
     ("all-rights-reserved", "All rights reserved."),
 )
 

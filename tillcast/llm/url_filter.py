@@ -23,7 +23,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # (verdict, host and path). The longest rule that fits an address decides.
 RULES = ((BLOCK, "net/"), (ALLOW, "example.net/en/"), (BLOCK, "example.com/de/"), (ALLOW, "org/fr/"))
 
-# Invented addresses of unwanted sites: gambling, adult, pills, fakes, loans, cracked software, link farms.
+# Invented addresses of unwanted sites: gambling, adult, pills, fakes, loans, cracked software, link farms, trackers.
 BLOCKED_URLS = """
 casino-royal.example/en/1 best-casino.example/play www.online-casino.example/de/20 m.casino.example/ lucky-casino-bonus.example/en/
 slots-casino.example/spins.html poker-stars-room.example/en/7 free-poker.example/table play-slots.example/free jackpot-win.example/en/55
@@ -35,6 +35,7 @@ nude-girls.example/pics escort.example/en/6 cheap-viagra.example/buy viagra-pill
 diet-pills.example/offer replica-watches.example/en/14 fake-bags.example/shop payday-loans.example/apply fast-loans.example/en/2 quick-cash.example/fr/10
 warez.example/en/44 cracked-software.example/keygen torrent-crack.example/get free-keygen.example/de/6 spam.example/en/1 spam-links.example/farm
 link-farm.example/en/88 seo-spam.example/es/5 content-farm.example/17 click-farm.example/fr/2 free-prizes.example/claim free-iphone.example/en/win
+ads-tracker.example/pixel www.track-ads.example/en/19 popup-ads.example/fr/64 ad-track-network.example/es/230
 """
 
 # Invented addresses of ordinary sites, with the same kinds of path.
@@ -49,7 +50,8 @@ animals.example/pics theology.example/en/6 there.example/buy other.example/en/3
 bread.example/offer watches-history.example/en/14 craft.example/shop bank.example/apply insurance.example/en/2 economy.example/fr/10
 radio.example/en/44 software.example/download research.example/get statistics.example/de/6 letters.example/en/1 friends.example/family
 farmers-market.example/en/88 engineering.example/es/5 astronomy.example/17 chess.example/fr/2 language.example/learn winter.example/en/snow
-blog.thern.example/en/214 www.ther.example/en/773 m.ering.example/fr/825 tion.example/de/49 anden.example/en/625.html
+bakery.example/en/214 www.cinema.example/en/773 m.recipes.example/fr/825 gallery.example/de/49 village-hall.example/en/625.html
+gardening-tips.example/en/302 www.bridge-builders.example/fr/41 northern-trails.example/de/18 m.orchestra.example/es/507 weather-station.example/en/960
 """
 
 
