@@ -1,7 +1,10 @@
 """Prepares a corpus for training: clean, remove copies, mix sources, encode.
 
-Each stage is written before the next one reads it, so a lost executor or a restart
-costs one stage at most.
+Each stage is written before the next one reads it, so a lost executor costs one stage
+at most. A run that is given a folder can be restarted there after its last finished stage.
+
+In every stage null and empty texts count as empty, repeated rows are documents of their
+own, and other columns stay; encoding alone returns columns of its own.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.llm import jobs, line_dedup, mixing, quality, simhash
 from tillcast.session import run_dir
+from tillcast.sources.tables import read_written
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -46,11 +50,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Apply all stages to the documents under ``base_dir``; returns the last one's result."""
+def run(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents under ``base_dir``; returns the last one's result.
+
+    Stages are written under ``folder``, by default a new one. Those that an earlier run has
+    finished there are not run again.
+    """
+    folder = folder or run_dir(spark, "corpus_pipeline")
     docs = jobs.documents(spark, base_dir)
     for name, stage in STAGES:
-        folder = run_dir(spark, f"corpus_{name.replace(' ', '_')}")
-        stage(spark, docs, base_dir).write.mode("overwrite").parquet(folder)
-        docs = spark.read.parquet(folder)
+        path = f"{folder}/{name.replace(' ', '_')}"
+        if read_written(spark, f"{path}/finished", "id long") is None:
+            stage(spark, docs, base_dir).write.mode("overwrite").parquet(f"{path}/rows")
+            spark.range(1).write.parquet(f"{path}/finished")
+        docs = spark.read.parquet(f"{path}/rows")
     return docs
