@@ -1,13 +1,15 @@
 """Forecasts for stock planning against hand calculations and plain solutions. The series are made up for the tests."""
 
 import datetime as dt
+import math
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck, sf_dir
-from tillcast.operators import hierarchy, intermittent
+from tillcast.operators import hierarchy, intermittent, response, shifts
 from tillcast.operators.history import known_days
 from tillcast.operators.intervals import with_intervals
 from tillcast.operators.requests import validate_requests
@@ -96,3 +98,49 @@ def test_lag_check_at_the_first_deliveries(spark):
     found = {(r.id, r["rank"]): ((r.day - DAY).days, r.units) for r in known_days(sales, asked, "id", "at", (1, 2, 3)).collect()}
     late = {1: (2, 0), 2: (1, 7), 3: (0, 7)}
     assert found == {(2, 1): (2, 0), (2, 2): (0, 5), (3, 1): (2, 0), (3, 2): (0, 7)} | {(i, k): x for i in (4, 5) for k, x in late.items()}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_price_responses_match_reference_sql(spark, scale):
+    assert assert_same(planning.price_response_by_product(spark, sf_dir(scale)), duck(sf_dir(scale)), planning_sql.PRICE_RESPONSE_BY_PRODUCT_SQL, rel=1e-5) > 5
+
+
+def test_planted_responses_are_recovered_and_steadied(spark):
+    draw, rows = np.random.default_rng(3), []
+    for product in range(30):
+        true, n = -1.5 + 0.5 * draw.normal(), 400 if product % 2 else 8
+        for store in range(4):
+            for x in draw.normal(1, 0.2, n):
+                rows.append((product, store, float(x), float(store + true * x + 0.3 * draw.normal()), true))
+    rows += [(99, 1, 1.0, 2.0, 0.0), (98, 1, 1.0, 2.0, 0.0), (98, 1, 1.1, 2.0, 0.0)]
+    table = spark.createDataFrame(rows, "product long, store long, x double, y double, true double")
+    true = dict(table.select("product", "true").distinct().collect())
+    found = {r["product"]: r for r in response.group_responses(table, "product", "store", "x", "y").collect()}
+    assert found[99].response is found[99].std_error is found[98].std_error is None and found[98].response is not None
+    assert found[99].shrunk_response == found[98].shrunk_response == found[99].common_response
+    error = lambda name, part: sum((found[i][name] - true[i]) ** 2 for i in range(30) if i % 2 == part)
+    assert error("response", 1) < 15 * 0.1**2 and error("shrunk_response", 0) < error("response", 0)
+
+
+def test_shifts_match_an_exhaustive_search():
+    draw = np.random.default_rng(4)
+    for n in (0, 1, 2, 5, 9, 9, 9, 9):
+        values = np.round(draw.normal(0, 1, n), 1) + np.where(np.arange(n) < draw.integers(n + 1), 0, 6)
+        noise = np.square(np.diff(values)).sum() / (2 * (n - 1)) if n > 1 else 0
+        options = []
+        for cuts in range(n):
+            for places in combinations(range(1, n), cuts):
+                edges = [0, *places, n]
+                cost = sum(np.square(values[a:b] - values[a:b].mean()).sum() for a, b in zip(edges, edges[1:]))
+                options.append((round(cost + 3 * noise * math.log(n) * cuts, 9), cuts, [*zip(edges, edges[1:])]))
+        assert shifts.segments(values) == (min(options)[2] if options else [])
+    assert shifts.segments([2.0] * 50) == [(0, 50)] and shifts.segments([0.0] * 30 + [1.0] * 30) == [(0, 30), (30, 60)]
+
+
+def test_level_shift_job_covers_each_stores_weeks(spark):
+    found = planning.sales_level_shifts(spark, sf_dir("sf0.01")).toPandas().sort_values(["store_id", "first_week"])
+    weeks = tables.store_sales(spark, sf_dir("sf0.01")).where("sale_date is not null").groupBy("store_id")
+    spans = {r[0]: r[1] for r in weeks.agg(F.floor(F.datediff(F.date_trunc("week", F.max("sale_date")), F.date_trunc("week", F.min("sale_date"))) / 7) + 1).collect()}
+    assert found.groupby("store_id").weeks.sum().to_dict() == spans
+    for _, own in found.groupby("store_id"):
+        assert own.change.isna().tolist() == [True] + [False] * (len(own) - 1) and all(day.weekday() == 0 for day in own.first_week)

@@ -40,3 +40,35 @@ SELECT request_id, MAX(sale_date) AS latest_day,
        CASE WHEN COUNT(*) >= 7 THEN AVG(units) FILTER (WHERE back <= 7) END AS known_rolling_mean_7
 FROM known GROUP BY request_id
 """
+
+# Deviations from each store's mean, row by row, in place of moments.
+PRICE_RESPONSE_BY_PRODUCT_SQL = """
+WITH logs AS (
+    SELECT product_id, store_id, ln(price) AS p, ln(units_sold) AS u FROM store_sales
+    WHERE units_sold > 0 AND price > 0 AND NOT isnan(price) AND NOT isinf(price)
+),
+centred AS (
+    SELECT *, p - AVG(p) OVER s AS x, u - AVG(u) OVER s AS y, MIN(p) OVER s < MAX(p) OVER s AS varies FROM logs WINDOW s AS (PARTITION BY product_id, store_id)
+),
+fits AS (
+    SELECT product_id, COUNT(*) AS rows, COUNT(DISTINCT store_id) AS stores,
+           CASE WHEN bool_or(varies) THEN SUM(x * y) / SUM(x * x) END AS response, SUM(x * x) AS xx
+    FROM centred GROUP BY product_id
+),
+errors AS (
+    SELECT product_id, SUM((y - response * x) ** 2) AS unexplained FROM centred JOIN fits USING (product_id) GROUP BY product_id
+),
+known AS (
+    SELECT *, CASE WHEN response IS NOT NULL AND rows - stores > 1 THEN sqrt(unexplained / (rows - stores - 1) / xx) END AS std_error
+    FROM fits JOIN errors USING (product_id)
+),
+average AS (SELECT SUM(std_error ** -2 * response) / SUM(std_error ** -2) AS r FROM known WHERE std_error > 0),
+variance AS (
+    SELECT GREATEST(0, (SUM(std_error ** -2 * (response - r) ** 2) - COUNT(*) + 1)
+           / (SUM(std_error ** -2) - SUM(std_error ** -4) / SUM(std_error ** -2))) AS v FROM known, average WHERE std_error > 0
+),
+common AS (SELECT SUM(x * y) / SUM(x * x) AS c FROM centred)
+SELECT product_id, CAST(rows AS BIGINT) AS rows, stores, response, std_error, c AS common_response,
+       CASE WHEN std_error IS NULL THEN c ELSE c + (response - c) * v / (v + std_error ** 2) END AS shrunk_response
+FROM known, variance, common
+"""
