@@ -3,7 +3,8 @@
 Documents are cut into pieces of at most one sequence. Only the histogram of piece
 lengths is needed to plan: lengths are placed longest first, each into the shortest
 pack that exists (shortest-pack-first), and a pack stands for as many equal sequences
-as its count says. Where many equal sequences stay rather empty, some of them are then shared out among the rest.
+as its count says. Where many equal sequences stay rather empty, some of them are then
+shared out among the rest.
 Each piece finds its place in the plan by its rank among the pieces of its length.
 """
 
@@ -130,7 +131,7 @@ def pack(pieces: DataFrame, length: str, size: int = SIZE, block: int = BLOCK) -
     ``length`` names the column with the pieces' lengths, from 1 to ``size``. A piece that is cut has
     a row for each part; ``cut`` is where the part starts. ``pieces`` is read twice, so
     it should be a written table. The driver gets one count for each length, at most ``size``,
-    and plans some thousand places, however many pieces there are.
+    and plans some thousand to ten thousands of places, however many pieces there are.
     """
     histogram = {row[0]: row[1] for row in pieces.groupBy(length).count().collect()}
     packs = share_out(shortest_pack_first(histogram, size), size, block)
