@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.operators.joins import broadcast_if_small
 from tillcast.operators.running import sum_before
-from tillcast.spec import DATE, TARGET
+from tillcast.spec import DATE, LAGS, ROLLING_WINDOW, STORE, TARGET
 
 
 def known_days(sales: DataFrame, asked: DataFrame, id_: str, at: str, ranks: Sequence[int], loaded: str = "loaded_at") -> DataFrame:
@@ -42,3 +44,39 @@ def known_days(sales: DataFrame, asked: DataFrame, id_: str, at: str, ranks: Seq
     events = loads.select("day", F.struct("at", F.lit(0).alias("asks"), *none).alias("order"), "units")
     events = events.union(wanted.select("day", F.struct("at", F.lit(1).alias("asks"), "id", "rank").alias("order"), F.lit(0).cast("long").alias("units")))
     return sum_before(events, ["day"], "order", "units").where("order.asks = 1").select(F.col("order.id").alias(id_), "order.rank", "day", F.col("before").alias("units"))
+
+
+def _lags_at_noon(rows: pd.DataFrame) -> pd.DataFrame:
+    """Lags and trailing mean for each day of one store, from ``rows`` of (day, known_on, units)."""
+    days, place = np.unique(rows["day"], return_inverse=True)
+    order = np.argsort(rows["known_on"], kind="stable")
+    place, units = place[order], rows["units"].to_numpy(np.int64)[order]
+    arrived = np.searchsorted(rows["known_on"].to_numpy()[order], days, "right")
+    sums, known, done = np.zeros(len(days), np.int64), np.zeros(len(days), bool), 0
+    lags = {k: [None] * len(days) for k in LAGS}
+    means = np.full(len(days), np.nan)
+    for i, upto in enumerate(arrived):
+        np.add.at(sums, place[done:upto], units[done:upto])
+        known[place[done:upto]] = True
+        done = upto
+        latest = sums[np.flatnonzero(known[:i])[-max(*LAGS, ROLLING_WINDOW) :]]
+        for k in LAGS:
+            lags[k][i] = latest[-k] if len(latest) >= k else None
+        if len(latest) >= ROLLING_WINDOW:
+            means[i] = latest[-ROLLING_WINDOW:].mean()
+    found = {STORE: rows[STORE].iloc[0], DATE: pd.to_datetime(days, unit="D").date}
+    found |= {f"lag_{k}": pd.array(values, "Int64") for k, values in lags.items()}
+    return pd.DataFrame(found | {f"rolling_mean_{ROLLING_WINDOW}": means})
+
+
+def lags_at_noon(sales: DataFrame, loaded: str = "loaded_at") -> DataFrame:
+    """Each store's lags and trailing mean for its sale days, from the rows that were loaded before noon of the day.
+
+    A day counts once one of its rows is loaded, with what is loaded by then. Deliveries are summed
+    per store, day and day of arrival first, so a task holds a few numbers for each day of a store.
+    """
+    known_on = F.unix_date(F.date_add(F.to_date(F.col(loaded) - F.expr("INTERVAL 12 HOURS")), 1))
+    dated = sales.where(F.col(DATE).isNotNull() & F.col(loaded).isNotNull())
+    arrivals = dated.groupBy(STORE, F.unix_date(DATE).alias("day"), known_on.alias("known_on")).agg(F.coalesce(F.sum(TARGET), F.lit(0)).alias("units"))
+    columns = f"{STORE} bigint, {DATE} date, " + ", ".join(f"lag_{k} bigint" for k in LAGS) + f", rolling_mean_{ROLLING_WINDOW} double"
+    return arrivals.groupBy(STORE).applyInPandas(_lags_at_noon, columns)

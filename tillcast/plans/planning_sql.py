@@ -72,3 +72,19 @@ SELECT product_id, CAST(rows AS BIGINT) AS rows, stores, response, std_error, c
        CASE WHEN std_error IS NULL THEN c ELSE c + (response - c) * v / (v + std_error ** 2) END AS shrunk_response
 FROM known, variance, common
 """
+
+# All pairs of stores.
+SIMILAR_STORES_SQL = """
+WITH mixes AS (SELECT store_id, product_id, SUM(units_sold)::DOUBLE AS units FROM store_sales GROUP BY ALL HAVING SUM(units_sold) IS NOT NULL),
+lengths AS (SELECT store_id, sqrt(SUM(units * units)) AS length FROM mixes GROUP BY ALL),
+pairs AS (
+    SELECT a.store_id, b.store_id AS neighbour_id, SUM(a.units * b.units) / any_value(la.length * lb.length) AS similarity
+    FROM mixes a JOIN mixes b ON a.product_id = b.product_id AND a.store_id <> b.store_id
+    JOIN lengths la ON la.store_id = a.store_id JOIN lengths lb ON lb.store_id = b.store_id
+    WHERE la.length * lb.length > 0 GROUP BY ALL
+)
+SELECT store_id, CAST(ROW_NUMBER() OVER best AS INT) AS rank, neighbour_id, similarity
+FROM pairs WHERE similarity > 0
+WINDOW best AS (PARTITION BY store_id ORDER BY round(similarity, 12) DESC, neighbour_id)
+QUALIFY rank <= 5
+"""

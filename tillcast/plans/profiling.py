@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import profile as prof
-from tillcast.session import run_dir
+from tillcast.operators import summaries
+from tillcast.operators.dependencies import column_dependencies as find_dependencies
+from tillcast.session import run_dir, source_tag, work_dir
 from tillcast.sources import tables
 
 PASSENGER_NUMERIC = ("passenger_id", "survived", "pclass", "age", "sib_sp", "parch", "fare")
@@ -105,6 +107,11 @@ def profile_passengers(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/profile")
 
 
+def column_dependencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which passenger columns identify a row, and which follow from others."""
+    return find_dependencies(tables.passengers(spark, base_dir))
+
+
 # Sales table ---------------------------------------------------------------
 
 
@@ -147,3 +154,14 @@ def profile_store_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     _write(prof.corr_matrix(df, SALES_MEASURES, nan_as_null=True), out, "corr_matrix")
     _write(prof.profile(df, nan_as_null=True), out, "profile")
     return spark.read.parquet(f"{out}/profile")
+
+
+def profile_by_load_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sales table's columns month by month as loaded, and for all months so far.
+
+    Summaries are kept for each table folder: a later run reads only the rows loaded since
+    its newest month began.
+    """
+    path = work_dir(spark, "tables", "sales_summaries", source_tag(base_dir)) + "/months"
+    summaries.add_months(tables.store_sales_raw(spark, base_dir), "loaded_at", path)
+    return summaries.monthly_profile(spark.read.schema(summaries.SUMMARY).parquet(path))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.calendar import calendar_columns
 from tillcast.operators import features as feat
 from tillcast.operators import rollup
+from tillcast.operators.history import lags_at_noon
 from tillcast.operators.metrics import mape_expr, rmse_expr
 from tillcast.operators.profile import describe_grouped
 from tillcast.session import run_dir
@@ -158,6 +159,15 @@ def series_eligibility(spark: SparkSession, base_dir: str) -> DataFrame:
     return series_eligibility_frame(daily, BY_STORE_PRODUCT.keys)
 
 
+def point_in_time_features_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The per-store feature table with lags and trailing mean as they were known at noon of each day."""
+    sales = tables.store_sales(spark, base_dir)
+    features = feat.feature_table(sales, BY_STORE)
+    known = lags_at_noon(sales)
+    replaced = [name for name in known.columns if name not in (STORE, DATE)]
+    return features.drop(*replaced).join(known, [STORE, DATE], "left").select(features.columns)
+
+
 def top_days_by_units(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` dates with the most units, ties to the earlier date."""
     daily = daily_units_total(spark, base_dir)

@@ -263,3 +263,28 @@ DAILY_ROLLUP_BY_STORE_DEDUPLICATED_SQL = DAILY_ROLLUP_BY_STORE_SQL.replace(
         QUALIFY loaded_at = MAX(loaded_at) OVER (PARTITION BY sale_date, store_id, product_id)
     )""",
 )
+
+# Every feature row beside all that its store had loaded by noon.
+POINT_IN_TIME_FEATURES_BY_STORE_SQL = f"""
+WITH {feature_ctes(["store_id"])},
+arrivals AS (
+    SELECT store_id, sale_date AS day, loaded_at, COALESCE(SUM(units_sold), 0) AS units
+    FROM store_sales WHERE sale_date IS NOT NULL GROUP BY ALL
+),
+known AS (
+    SELECT ft.store_id, ft.sale_date, day, SUM(units) AS units,
+           ROW_NUMBER() OVER (PARTITION BY ft.store_id, ft.sale_date ORDER BY day DESC) AS back
+    FROM ft JOIN arrivals a ON a.store_id = ft.store_id AND day < ft.sale_date AND loaded_at < ft.sale_date + INTERVAL 12 HOUR
+    GROUP BY ft.store_id, ft.sale_date, day
+),
+lags AS (
+    SELECT store_id, sale_date,
+           CAST(MAX(units) FILTER (WHERE back = 1) AS BIGINT) AS lag_1,
+           CAST(MAX(units) FILTER (WHERE back = 7) AS BIGINT) AS lag_7,
+           CAST(MAX(units) FILTER (WHERE back = 30) AS BIGINT) AS lag_30,
+           CASE WHEN COUNT(*) >= 7 THEN AVG(units) FILTER (WHERE back <= 7) END AS rolling_mean_7
+    FROM known GROUP BY ALL
+)
+SELECT store_id, sale_date, {FEATURE_COLUMNS_SQL}
+FROM (SELECT * EXCLUDE (lag_1, lag_7, lag_30, rolling_mean_7) FROM ft) LEFT JOIN lags USING (store_id, sale_date)
+"""
