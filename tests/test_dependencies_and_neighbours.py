@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duck, sf_dir
-from tillcast.operators import summaries
+from tillcast.operators import dependencies, summaries
 from tillcast.operators.dependencies import column_dependencies
 from tillcast.operators.history import lags_at_noon
 from tillcast.operators.neighbours import most_similar
@@ -58,6 +58,15 @@ def test_dependencies_of_odd_tables(spark):
         assert [tuple(r) for r in column_dependencies(few).collect()] == [("key", "", None)]
 
 
+def test_dependencies_with_few_exceptions_in_a_table_searched_by_parts(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "ROWS_SEARCHED", 20)
+    draw = np.random.default_rng(8)
+    a, b = draw.permutation(3000) // 3, draw.integers(0, 40, 3000)
+    table = pd.DataFrame({"row": np.arange(3000), "a": a, "from_a": a % 50, "nearly": a % 50 + (np.arange(3000) == 77), "b": b, "both": a % 7 * 100 + b})
+    found = {tuple(r) for r in column_dependencies(spark.createDataFrame(table)).collect()}
+    assert found == every_set(table) and ("dependency", "a", "from_a") in found and ("dependency", "a", "nearly") not in found
+
+
 def test_neighbours_are_found_without_comparing_all(spark):
     draw, rows = np.random.default_rng(6), []
     kinds = draw.gamma(0.3, 1, (60, 80))
