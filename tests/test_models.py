@@ -124,3 +124,14 @@ def test_sarima_continues_line_plus_weekly_pattern_exactly(spark):
     fc = {r.step: r.forecast for r in sarima.forecast_sarima(fits, [], horizon=30).collect()}
     for step in range(1, 31):
         assert math.isclose(fc[step], values[99 + step], abs_tol=1e-6)
+
+
+def test_series_fitted_side_by_side_match_their_own_residuals():
+    draw = np.random.default_rng(4)
+    series = [draw.normal(100, 10, 60 + 3 * i) for i in range(20)]
+    ws = [sarima.difference(y) for y in series]
+    coefficients = draw.uniform(-0.9, 0.9, (20, 4))
+    together = sarima.residuals_side_by_side(ws, coefficients)
+    assert all((r == sarima.residuals(w, *map(float, c))).all() for r, w, c in zip(together, ws, coefficients))
+    fits = sarima.fit_many([*series, [1.0] * 12])
+    assert fits[:20] == [sarima.fit_cls(y) for y in series] and isinstance(fits[20], FloatingPointError)
