@@ -24,12 +24,14 @@ LINES_SCHEMA = StructType(
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, sales_path: str, quarantine_path: str) -> None:
+    # Kept classified: a filter on the outcome would otherwise parse every line again for each field that it looks at.
     batch.persist(StorageLevel.MEMORY_AND_DISK)
+    classified = csv_text.classify_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        classified = csv_text.classify_lines(batch)
         csv_text.parsed_rows(classified).write.mode("overwrite").parquet(f"{sales_path}/batch_id={batch_id}")
         csv_text.rejected_rows(classified).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
     finally:
+        classified.unpersist()
         batch.unpersist()
 
 
