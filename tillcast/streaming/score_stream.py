@@ -25,7 +25,8 @@ ANSWERS = "request_id bigint, forecast_units bigint, error string, received_at t
 
 def score_batch(batch: DataFrame, batch_id: int, model: PipelineModel, sink_path: str) -> None:
     """Answer the batch's requests that no other batch has answered."""
-    batch = batch.persist()
+    # A batch of a few small files is read by as many tasks; parsing needs more, and all later steps go by request.
+    batch = batch.repartition("request_id").persist()
     try:
         dates = [row[0] for row in batch.select(F.to_date("received_at")).distinct().collect()]
         answered = read_written(batch.sparkSession, sink_path, ANSWERS)
